@@ -98,3 +98,76 @@ def address_moves(domicilios: DataFrame) -> DataFrame:
     seq = sets.select("idn", DATE, "s", F.lag("s").over(w).alias("prev_s"), F.lag(DATE).over(w).alias("previous_date"))
     return seq.filter(F.col("previous_date").isNotNull() & (F.col("s") != F.col("prev_s"))).select(
         F.col("idn").alias("id_persona"), DATE, "previous_date")
+
+
+# Reference SQL (DuckDB dialect) stating what the reports above return.
+_IDN = ("CASE WHEN regexp_full_match(trim(id_persona), '[0-9]{1,18}') "
+        "THEN CAST(trim(id_persona) AS BIGINT) END")
+_TOWN = "lower(nullif(regexp_replace(trim(localidad), ' {2,}', ' ', 'g'), ''))"  # inserted as a value
+
+PERSONS_WITH_ADDRESS_SQL = f"""
+WITH p AS (
+  SELECT {_IDN} AS idn, nombre, row_number() OVER (PARTITION BY {_IDN} ORDER BY fecha_proceso DESC,
+         nombre DESC NULLS LAST, dni DESC NULLS LAST, fecha_nac DESC NULLS LAST) AS rn FROM raw_personas
+), a AS (
+  SELECT {_IDN} AS idn, calle, numero, localidad, cod_postal, row_number() OVER (PARTITION BY {_IDN}
+         ORDER BY fecha_proceso DESC, calle DESC NULLS LAST, numero DESC NULLS LAST,
+         localidad DESC NULLS LAST, cod_postal DESC NULLS LAST) AS rn FROM raw_domicilios
+)
+SELECT p.idn AS id_persona, p.nombre, a.calle, a.numero, a.localidad, a.cod_postal
+FROM p LEFT JOIN a ON a.idn = p.idn AND a.rn = 1 WHERE p.rn = 1 AND p.idn IS NOT NULL
+"""
+
+ADDRESS_ASOF_PERSON_SQL = f"""
+WITH p AS (SELECT {_IDN} AS idn, fecha_proceso, nombre FROM raw_personas),
+a AS (
+  SELECT {_IDN} AS idn, fecha_proceso AS address_date, calle, localidad,
+         row_number() OVER (PARTITION BY {_IDN}, fecha_proceso ORDER BY calle DESC NULLS LAST,
+         numero DESC NULLS LAST, localidad DESC NULLS LAST, cod_postal DESC NULLS LAST) AS rn
+  FROM raw_domicilios
+)
+SELECT p.idn AS id_persona, p.fecha_proceso, p.nombre, a.calle, a.localidad, a.address_date
+FROM p ASOF LEFT JOIN (SELECT * FROM a WHERE rn = 1 AND idn IS NOT NULL) a
+  ON a.idn = p.idn AND a.address_date <= p.fecha_proceso
+WHERE p.idn IS NOT NULL
+"""
+
+ORPHAN_ADDRESSES_SQL = f"""
+SELECT * FROM raw_domicilios d
+WHERE {_IDN.replace('id_persona', 'd.id_persona')} IS NULL
+   OR {_IDN.replace('id_persona', 'd.id_persona')} NOT IN (SELECT {_IDN} FROM raw_personas WHERE {_IDN} IS NOT NULL)
+"""
+
+TOWN_ROLLUP_SQL = f"""
+SELECT CAST(grouping(town) + grouping(month) AS INTEGER) AS level, town, month,
+       count(*) AS n_rows, count(DISTINCT idn) AS n_ids
+FROM (SELECT {_TOWN} AS town, substr(fecha_proceso, 1, 6) AS month, {_IDN} AS idn FROM raw_domicilios)
+GROUP BY ROLLUP (town, month)
+"""
+
+TOP_TOWNS_SQL = f"""
+WITH c AS (
+  SELECT {_TOWN} AS town, count(DISTINCT {_IDN}) AS n_ids FROM raw_domicilios
+  WHERE {_TOWN} IS NOT NULL AND {_IDN} IS NOT NULL GROUP BY 1
+)
+SELECT CAST(row_number() OVER (ORDER BY n_ids DESC, town) AS INTEGER) AS rank, town, n_ids
+FROM c ORDER BY n_ids DESC, town LIMIT 10
+"""
+
+ADDRESS_MOVES_SQL = f"""
+WITH a AS (
+  SELECT DISTINCT {_IDN} AS idn, fecha_proceso,
+    lower(nullif(regexp_replace(trim(calle), ' {{2,}}', ' ', 'g'), '')) AS c,
+    lower(nullif(regexp_replace(trim(numero), ' {{2,}}', ' ', 'g'), '')) AS n,
+    lower(nullif(regexp_replace(trim(localidad), ' {{2,}}', ' ', 'g'), '')) AS l
+  FROM raw_domicilios
+), s AS (
+  SELECT idn, fecha_proceso, list_sort(list(coalesce(c, '<null>') || chr(1) || coalesce(n, '<null>') || chr(1)
+         || coalesce(l, '<null>'))) AS s
+  FROM a WHERE idn IS NOT NULL GROUP BY 1, 2
+), q AS (
+  SELECT *, lag(s) OVER w AS ps, lag(fecha_proceso) OVER w AS previous_date FROM s
+  WINDOW w AS (PARTITION BY idn ORDER BY fecha_proceso)
+)
+SELECT idn AS id_persona, fecha_proceso, previous_date FROM q WHERE previous_date IS NOT NULL AND s <> ps
+"""

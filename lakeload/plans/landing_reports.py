@@ -200,3 +200,28 @@ def last_delivery_of(landed_files: DataFrame, path: str) -> DataFrame:
     """The last delivery of one path (``file_id``)."""
     lf = landed_files.filter(F.col("path") == path)
     return latest_deliveries(lf).filter("is_last").select("file_id")
+
+
+# Reference SQL (DuckDB dialect) for the reports that need no file content.
+_PROCESS_DATE_SQL = "substr(l.path, strpos(f.path_template, 'YYYYMMDD'), 8)"
+_VALID_SQL = f"strftime(try_strptime({_PROCESS_DATE_SQL}, '%Y%m%d'), '%Y%m%d') = {_PROCESS_DATE_SQL}"
+
+MISSING_DELIVERIES_SQL = f"""
+WITH days AS (
+  SELECT strftime(d, '%Y%m%d') AS process_date
+  FROM range(DATE '2024-01-01', DATE '2024-04-01', INTERVAL 1 DAY) t(d)
+), got AS (
+  SELECT DISTINCT l.feed_id, {_PROCESS_DATE_SQL} AS process_date
+  FROM landed_files l JOIN feeds f USING (feed_id) WHERE {_VALID_SQL}
+)
+SELECT f.feed_id, days.process_date FROM feeds f, days
+WHERE NOT EXISTS (SELECT 1 FROM got g WHERE g.feed_id = f.feed_id AND g.process_date = days.process_date)
+"""
+
+LATE_DELIVERIES_SQL = f"""
+SELECT l.file_id, l.feed_id, {_PROCESS_DATE_SQL} AS process_date, l.landed_at,
+       CAST(date_diff('day', strptime({_PROCESS_DATE_SQL}, '%Y%m%d')::DATE, l.landed_at::DATE) AS INTEGER) AS lag_days
+FROM landed_files l JOIN feeds f USING (feed_id)
+WHERE {_VALID_SQL}
+  AND date_diff('day', strptime({_PROCESS_DATE_SQL}, '%Y%m%d')::DATE, l.landed_at::DATE) > 1
+"""

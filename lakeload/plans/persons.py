@@ -237,3 +237,138 @@ def approx_frequent_values(df: DataFrame, column: str, min_share: float = 0.01)
     counts = vals.groupBy(column).agg(F.count(F.lit(1)).alias("n"))
     return counts.filter(F.col("n") >= F.lit(min_share * total)).select(
         column, F.col("n").cast("double").alias("est_rows"))
+
+
+# Reference SQL (DuckDB dialect) stating what the reports above return, over
+# the raw tables registered as views under their own names.
+ID_NUMBER_SQL = ("CASE WHEN regexp_full_match(trim({c}), '[0-9]{{1,18}}') "
+                 "THEN CAST(trim({c}) AS BIGINT) END")
+DNI_NUMBER_SQL = ("CASE WHEN regexp_full_match(replace(trim({c}), '.', ''), '[0-9]{{7,8}}') "
+                  "AND NOT regexp_full_match(replace(trim({c}), '.', ''), '0+') "
+                  "THEN CAST(replace(trim({c}), '.', '') AS BIGINT) END")
+
+PARTITION_ROW_COUNTS_SQL = """
+SELECT 'raw_personas' AS table_name, fecha_proceso, count(*) AS n_rows,
+       count(*) FILTER (WHERE id_persona IS NULL) AS n_null_ids, count(DISTINCT id_persona) AS n_distinct_ids
+FROM raw_personas GROUP BY fecha_proceso
+UNION ALL
+SELECT 'raw_domicilios', fecha_proceso, count(*), count(*) FILTER (WHERE id_persona IS NULL),
+       count(DISTINCT id_persona)
+FROM raw_domicilios GROUP BY fecha_proceso
+"""
+
+_NULL_PROFILE_COLUMNS = {
+    "raw_personas": ("id_persona", "nombre", "dni", "fecha_nac"),
+    "raw_domicilios": ("id_persona", "calle", "numero", "localidad", "cod_postal"),
+}
+NULL_PROFILE_SQL = "WITH long AS (" + "\nUNION ALL\n".join(
+    f"SELECT '{t}' AS table_name, '{c}' AS column_name, fecha_proceso, {c} AS value FROM {t}"
+    for t, cols in _NULL_PROFILE_COLUMNS.items() for c in cols
+) + """)
+SELECT table_name, column_name, fecha_proceso, count(*) AS n_rows,
+       count(*) FILTER (WHERE value IS NULL) AS n_null,
+       count(*) FILTER (WHERE lower(regexp_replace(value, '^\\s+|\\s+$', '', 'g')) = 'null') AS n_null_text,
+       count(*) FILTER (WHERE value IS NOT NULL AND regexp_full_match(value, '\\s*')) AS n_blank
+FROM long GROUP BY ALL
+"""
+
+DUPLICATE_ROWS_SQL = """
+SELECT id_persona, nombre, dni, fecha_nac, fecha_proceso, count(*) AS n_copies
+FROM raw_personas GROUP BY ALL HAVING count(*) >= 2
+"""
+
+DNI_CONFLICTS_SQL = f"""
+WITH p AS (
+  SELECT DISTINCT {ID_NUMBER_SQL.format(c='id_persona')} AS idn, {DNI_NUMBER_SQL.format(c='dni')} AS dni
+  FROM raw_personas
+)
+SELECT dni, count(*) AS n_ids, list_sort(list(idn)) AS ids
+FROM p WHERE idn IS NOT NULL AND dni IS NOT NULL GROUP BY dni HAVING count(*) >= 2
+"""
+
+PADDED_ID_VARIANTS_SQL = f"""
+WITH s AS (
+  SELECT DISTINCT id_persona FROM (SELECT id_persona FROM raw_personas UNION ALL SELECT id_persona FROM raw_domicilios)
+  WHERE id_persona IS NOT NULL
+), n AS (SELECT {ID_NUMBER_SQL.format(c='id_persona')} AS id_number, id_persona FROM s)
+SELECT id_number, count(*) AS n_spellings, list_sort(list(id_persona)) AS spellings
+FROM n WHERE id_number IS NOT NULL GROUP BY id_number HAVING count(*) >= 2
+"""
+
+LATEST_PERSON_RECORD_SQL = f"""
+WITH n AS (SELECT {ID_NUMBER_SQL.format(c='id_persona')} AS idn, * FROM raw_personas),
+r AS (
+  SELECT *, row_number() OVER (PARTITION BY idn ORDER BY fecha_proceso DESC, nombre DESC NULLS LAST,
+                               dni DESC NULLS LAST, fecha_nac DESC NULLS LAST) AS rn
+  FROM n WHERE idn IS NOT NULL
+)
+SELECT idn AS id_persona, nombre, dni, fecha_nac, fecha_proceso FROM r WHERE rn = 1
+"""
+
+PERSON_VALUE_SPANS_SQL = f"""
+WITH n AS (SELECT {ID_NUMBER_SQL.format(c='id_persona')} AS idn, * FROM raw_personas)
+SELECT idn AS id_persona, nombre, dni, fecha_nac, min(fecha_proceso) AS first_seen,
+       max(fecha_proceso) AS last_seen, count(DISTINCT fecha_proceso) AS n_dates
+FROM n WHERE idn IS NOT NULL GROUP BY idn, nombre, dni, fecha_nac
+"""
+
+REVERTED_CHANGES_SQL = f"""
+WITH n AS (SELECT DISTINCT {ID_NUMBER_SQL.format(c='id_persona')} AS idn, fecha_proceso, nombre, dni, fecha_nac
+           FROM raw_personas),
+one AS (
+  SELECT idn, fecha_proceso, any_value(nombre) AS nombre, any_value(dni) AS dni, any_value(fecha_nac) AS fecha_nac
+  FROM n WHERE idn IS NOT NULL GROUP BY idn, fecha_proceso HAVING count(*) = 1
+),
+seq AS (
+  SELECT *, lag(nombre) OVER w AS pn, lag(dni) OVER w AS pd, lag(fecha_nac) OVER w AS pf,
+         lag(fecha_proceso) OVER w AS prev_date
+  FROM one WINDOW w AS (PARTITION BY idn ORDER BY fecha_proceso)
+)
+SELECT s.idn AS id_persona, s.fecha_proceso AS revert_date FROM seq s
+WHERE s.prev_date IS NOT NULL
+  AND NOT (s.nombre IS NOT DISTINCT FROM s.pn AND s.dni IS NOT DISTINCT FROM s.pd AND s.fecha_nac IS NOT DISTINCT FROM s.pf)
+  AND EXISTS (SELECT 1 FROM one o WHERE o.idn = s.idn AND o.fecha_proceso < s.fecha_proceso
+              AND o.nombre IS NOT DISTINCT FROM s.nombre AND o.dni IS NOT DISTINCT FROM s.dni
+              AND o.fecha_nac IS NOT DISTINCT FROM s.fecha_nac)
+"""
+
+PARTITION_DIFF_SQL = f"""
+WITH n AS (SELECT DISTINCT {ID_NUMBER_SQL.format(c='id_persona')} AS idn, fecha_proceso, nombre, dni, fecha_nac
+           FROM raw_personas WHERE fecha_proceso IN ('20240109', '20240110')),
+o AS (SELECT * FROM n WHERE fecha_proceso = '20240109' AND idn IS NOT NULL),
+w AS (SELECT * FROM n WHERE fecha_proceso = '20240110' AND idn IS NOT NULL),
+ids AS (SELECT idn FROM o UNION SELECT idn FROM w)
+SELECT idn AS id_persona,
+  CASE WHEN idn NOT IN (SELECT idn FROM o) THEN 'added'
+       WHEN idn NOT IN (SELECT idn FROM w) THEN 'removed' ELSE 'changed' END AS change
+FROM ids i
+WHERE idn NOT IN (SELECT idn FROM o) OR idn NOT IN (SELECT idn FROM w)
+   OR EXISTS (SELECT 1 FROM o WHERE o.idn = i.idn AND NOT EXISTS (SELECT 1 FROM w WHERE w.idn = o.idn
+              AND w.nombre IS NOT DISTINCT FROM o.nombre AND w.dni IS NOT DISTINCT FROM o.dni
+              AND w.fecha_nac IS NOT DISTINCT FROM o.fecha_nac))
+   OR EXISTS (SELECT 1 FROM w WHERE w.idn = i.idn AND NOT EXISTS (SELECT 1 FROM o WHERE o.idn = w.idn
+              AND w.nombre IS NOT DISTINCT FROM o.nombre AND w.dni IS NOT DISTINCT FROM o.dni
+              AND w.fecha_nac IS NOT DISTINCT FROM o.fecha_nac))
+"""
+
+RUNNING_DISTINCT_IDS_SQL = f"""
+WITH f AS (SELECT {ID_NUMBER_SQL.format(c='id_persona')} AS idn, min(fecha_proceso) AS d FROM raw_personas GROUP BY 1),
+dates AS (SELECT DISTINCT fecha_proceso FROM raw_personas)
+SELECT fecha_proceso,
+       (SELECT count(*) FROM f WHERE idn IS NOT NULL AND d = fecha_proceso) AS new_ids,
+       (SELECT count(*) FROM f WHERE idn IS NOT NULL AND d <= fecha_proceso) AS cumulative_ids
+FROM dates
+"""
+
+IDS_BY_TABLE_PRESENCE_SQL = f"""
+WITH p AS (SELECT DISTINCT {ID_NUMBER_SQL.format(c='id_persona')} AS idn FROM raw_personas),
+d AS (SELECT DISTINCT {ID_NUMBER_SQL.format(c='id_persona')} AS idn FROM raw_domicilios)
+SELECT 'both' AS category, count(*) AS n_ids FROM p WHERE idn IN (SELECT idn FROM d)
+UNION ALL SELECT 'personas_only', count(*) FROM p WHERE idn IS NOT NULL AND idn NOT IN (SELECT idn FROM d WHERE idn IS NOT NULL)
+UNION ALL SELECT 'domicilios_only', count(*) FROM d WHERE idn IS NOT NULL AND idn NOT IN (SELECT idn FROM p WHERE idn IS NOT NULL)
+"""
+
+APPROX_FREQUENT_DNI_SQL = """
+SELECT dni, CAST(count(*) AS DOUBLE) AS est_rows FROM raw_personas WHERE dni IS NOT NULL GROUP BY dni
+HAVING count(*) >= 0.01 * (SELECT count(*) FROM raw_personas WHERE dni IS NOT NULL)
+"""
