@@ -10,7 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakeload.operators import charsets as cs
-from lakeload.plans import addresses, landing_reports as lr, persons
+from lakeload.plans import addresses, curated, landing_reports as lr, persons
+from lakeload.workspace import materialise
 from lakeload.operators.records import read_records
 from lakeload.sources.catalog import schema_from_columns
 from lakeload.sources.lake import lake_table
@@ -111,6 +112,14 @@ def address_moves(spark: SparkSession, lake_dir: str) -> DataFrame:
     return addresses.address_moves(lake_table(spark, lake_dir, "raw_domicilios"))
 
 
+def conformance_failures(spark: SparkSession, lake_dir: str) -> DataFrame:
+    """Raw person values that would not convert; failing rows go to a quarantine copy."""
+    quarantine, _ = curated.conformance_failures(lake_table(spark, lake_dir, "raw_personas"))
+    kept = materialise(quarantine, "conformance-quarantine")
+    return kept.groupBy("fecha_proceso", "column_name").agg(
+        F.count(F.lit(1)).alias("n_failures"), F.min("failed_value").alias("example"))
+
+
 # Landing-zone reports
 def detect_charsets(spark: SparkSession, lake_dir: str) -> DataFrame:
     lines, _, landed, _ = _landing(spark, lake_dir)

@@ -53,13 +53,18 @@ def _stage(df: DataFrame) -> DataFrame:
 
 
 def insert_batch(spark: SparkSession, batch: DataFrame, table: str, dates: list[str],
-                 report_name: str | None = None) -> LoadResult:
-    """Append a conformed batch and report rows per date (zeros included)."""
+                 report_name: str | None = None, keep_rows: bool = True) -> LoadResult:
+    """Append a conformed batch and report rows per date (zeros included).
+
+    With ``keep_rows`` the batch is first materialised so the written rows
+    can be returned; otherwise it is written straight from its plan and
+    ``rows`` is None.
+    """
     schema = table_schema(spark, table)
     date_col = schema.partitions[0]
-    staged = _stage(batch.select(*schema.names))
+    staged = _stage(batch.select(*schema.names)) if keep_rows else batch.select(*schema.names)
     report = append(staged, table, date_col, dates, report_name=report_name)
-    return LoadResult(report=report, rows=staged)
+    return LoadResult(report=report, rows=staged if keep_rows else None)
 
 
 def load_records(spark: SparkSession, records: DataFrame, table: str, dates: list[str],
@@ -135,7 +140,8 @@ def load_files(spark: SparkSession, lines: DataFrame, files: DataFrame, table: s
 
 def load_query(spark: SparkSession, sql: str | dict[str, str], table: str, dates: list[str],
                keys: str | list[str] | None = None, null_sentinel: str | None = None,
-               sequential: bool | None = None, safe_cast: bool = False) -> LoadResult:
+               sequential: bool | None = None, safe_cast: bool = False,
+               keep_rows: bool = True) -> LoadResult:
     """Load a dated query's result into ``table``, one process date at a time.
 
     ``sql`` is one text with the ``$FECHA_PROCESO`` marker, or a mapping from
@@ -143,10 +149,11 @@ def load_query(spark: SparkSession, sql: str | dict[str, str], table: str, dates
     followed by any partition columns after the date, with explicit casts;
     the date partition is stamped with the batch's date.
 
-    Incremental loads (``keys``) run sequentially: each date is compared with
-    the table as the earlier dates left it, one commit per date. A full load
-    runs as one job and one commit unless ``sequential`` asks otherwise
-    (needed only when the query reads the target).
+    Semantics are sequential: each date is compared with the table as the
+    earlier dates left it. When no dated query reads the target (checked on
+    Spark's analyzed plan), that equals one batched job over all dates, which
+    scans the target's history once instead of once per date; otherwise, or
+    when ``sequential`` is true, dates run one after another, one commit each.
     """
     dates = validate_process_dates(dates)
     schema = table_schema(spark, table)
@@ -158,27 +165,49 @@ def load_query(spark: SparkSession, sql: str | dict[str, str], table: str, dates
         df = conform(spark.sql(sql_for_date(texts[d], d)), schema, bound, safe=safe_cast)
         return df.withColumn(date_col, F.lit(d))
 
+    key_cols = resolve_keys(keys, schema.data_columns) if keys is not None else None
     if sequential is None:
-        sequential = keys is not None
+        sample = {t: d for d, t in texts.items() if d in dates}
+        sequential = any(reads_table(spark, sql_for_date(t, d), table) for t, d in sample.items())
     if not sequential:
+        # No dated query reads the target, so each date sees the table exactly
+        # as the earlier dates leave it only through the rows those dates
+        # insert: the batched first-seen filter gives the same result in one job.
         union = None
-        for d in dates:
-            b = batch_for(d)
+        for i, d in enumerate(dates):
+            b = batch_for(d).withColumn(ORDINAL, F.lit(i))
             union = b if union is None else union.unionByName(b)
-        return insert_batch(spark, union, table, dates)
-    key_cols = resolve_keys(keys, schema.data_columns) if keys is not None else None
+        if key_cols is not None:
+            # The delta reads the batch twice (anti-join, then first ordinal per
+            # key). Materialising it runs every dated query once and stops the
+            # optimizer from copying both joins into each date's branch.
+            union = materialise(union, "query-batch")
+            union = first_seen(union, spark.table(table), key_cols, ORDINAL, null_sentinel)
+        return insert_batch(spark, union.drop(ORDINAL), table, dates, keep_rows=keep_rows)
     reports, written = [], None
     for d in dates:
         b = batch_for(d)
         if key_cols is not None:
             b = new_rows(b, spark.table(table), key_cols, null_sentinel)
-        res = insert_batch(spark, b, table, [d])
+        res = insert_batch(spark, b, table, [d], keep_rows=keep_rows)
         reports.append(res.report)
-        written = res.rows if written is None else written.unionByName(res.rows)
+        if keep_rows:
+            written = res.rows if written is None else written.unionByName(res.rows)
     report = reports[0] if len(reports) == 1 else _union_all(spark, reports)
     return LoadResult(report=report, rows=written)
 
 
+def reads_table(spark: SparkSession, sql: str, table: str) -> bool:
+    """Whether a query reads ``table``, judged on its analyzed logical plan.
+
+    Views are expanded in the analyzed plan, so a view over the table counts.
+    """
+    t = spark.catalog.getTable(table)
+    qualified = ".".join([t.catalog or "spark_catalog", *(t.namespace or []), t.name]).lower()
+    plan = spark.sql(sql)._jdf.queryExecution().analyzed().toString().lower()
+    return qualified in plan
+
+
 def _union_all(spark: SparkSession, dfs: list[DataFrame]) -> DataFrame:
     rows = [r for df in dfs for r in df.collect()]
     return spark.createDataFrame(rows, REPORT_SCHEMA)
