@@ -191,3 +191,45 @@ def snapshot_missing_ids(spark: SparkSession, lake_dir: str) -> DataFrame:
 def transcode_to_utf8(spark: SparkSession, lake_dir: str) -> DataFrame:
     lines, _, landed, _ = _landing(spark, lake_dir)
     return cs.decode_lines(lines, cs.detect_charsets(lines, landed)).select("file_id", "line_no", "text")
+
+
+# Header repair over the stored landing zone
+def _last_deliveries(spark, lake_dir, entity=None):
+    from lakeload.sources.landing import latest_deliveries
+
+    lines, feeds, landed, columns = _landing(spark, lake_dir)
+    if entity is not None:
+        feeds = feeds.filter(F.col("entity") == entity)
+    dl = deliveries(feeds, landed).filter(F.col("feed_id").isNotNull() & F.col("entity").isNotNull())
+    last = latest_deliveries(landed).filter("is_last").select("file_id")
+    files = dl.join(last, "file_id", "left_semi")
+    scoped = lines.join(files.select("file_id"), "file_id", "left_semi")
+    return scoped, files, cs.detect_charsets(scoped, files), columns
+
+
+def _repair(spark, lake_dir, match):
+    from lakeload.plans.repair import repair_headers
+    from lakeload.workspace import shared_folder
+    import uuid
+
+    lines, files, charsets, columns = _last_deliveries(spark, lake_dir)
+    out_dir = f"{shared_folder(spark)}/lakeload/repaired-{uuid.uuid4().hex}"
+    return repair_headers(lines, files, charsets, columns, out_dir, match)
+
+
+def repair_headers(spark: SparkSession, lake_dir: str) -> DataFrame:
+    """Repair every landed file (substring rule) into a new folder; its lines."""
+    return _repair(spark, lake_dir, "contains").lines
+
+
+def repair_headers_token(spark: SparkSession, lake_dir: str) -> DataFrame:
+    """Repair every landed file with the whole-word rule; its lines."""
+    return _repair(spark, lake_dir, "token").lines
+
+
+def header_lines_dropped(spark: SparkSession, lake_dir: str) -> DataFrame:
+    """Lines the substring header rule removes, with the name that matched."""
+    from lakeload.plans.repair import repair_lines
+
+    lines, files, charsets, columns = _last_deliveries(spark, lake_dir)
+    return repair_lines(lines, files, charsets, columns, "contains").dropped

@@ -154,3 +154,42 @@ def incremental(recs: pd.DataFrame, history: pd.DataFrame, keys: list[str], date
             seen.add(key(r))
         out.extend(new)
     return pd.DataFrame(out, columns=recs.columns)
+
+
+def repair(scale: str, match: str = "contains") -> tuple[list[tuple], list[tuple]]:
+    """Repaired lines ``(file_id, line_no, raw)`` and dropped lines ``(file_id, line_no, raw, matched)``."""
+    import re
+
+    feeds = read(scale, "feeds").set_index("feed_id")
+    landed = read(scale, "landed_files")
+    cat = read(scale, "catalog_columns")
+    raw_lines = file_contents(read(scale, "file_lines"))
+    last = landed.sort_values(["landed_at", "file_id"]).groupby("path").file_id.last()
+    out, dropped = [], []
+    for fid in last.values:
+        fid = int(fid)
+        f = feeds.loc[landed.set_index("file_id").loc[fid].feed_id]
+        names = [c.upper() for c in cat[(cat.table_name == f.target_table) & ~cat.is_partition]
+                 .sort_values("ordinal").column_name]
+        raws = raw_lines.get(fid, [])
+        cs = charset_of(raws)
+        if cs == "UTF-16":
+            continue
+        enc = {"UTF-8": "utf-8", "US-ASCII": "ascii", "ISO-8859-1": "latin-1"}[cs]
+        out.append((fid, 1, f.delimiter.join(names).encode(enc)))
+        n = 1
+        for i, r in enumerate(raws, start=1):
+            t = decode_line(r, cs, i == 1)
+            if t.endswith("\r"):
+                t = t[:-1]
+            if match == "contains":
+                hit = next((x for x in names if x in t), None)
+            else:
+                words = {w.upper() for w in re.findall(r"[^\W]+", t)}
+                hit = next((x for x in names if x in words), None)
+            if hit is None:
+                n += 1
+                out.append((fid, n, t.encode(enc)))
+            else:
+                dropped.append((fid, i, r, hit))
+    return out, dropped
