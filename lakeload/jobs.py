@@ -233,3 +233,43 @@ def header_lines_dropped(spark: SparkSession, lake_dir: str) -> DataFrame:
 
     lines, files, charsets, columns = _last_deliveries(spark, lake_dir)
     return repair_lines(lines, files, charsets, columns, "contains").dropped
+
+
+# Ad hoc queries over the raw zone
+PREVIEW_SQL = """
+SELECT id_persona, nombre, dni, fecha_nac, fecha_proceso FROM {table}
+ORDER BY fecha_proceso DESC, id_persona ASC NULLS LAST, nombre ASC NULLS LAST,
+         dni ASC NULLS LAST, fecha_nac ASC NULLS LAST
+"""
+
+PREVIEW_DUCKDB_SQL = PREVIEW_SQL.format(table="raw_personas") + "LIMIT 20"
+
+
+def _view(spark: SparkSession, lake_dir: str, name: str) -> str:
+    import uuid
+
+    view = f"{name}_{uuid.uuid4().hex[:12]}"
+    lake_table(spark, lake_dir, name).createOrReplaceTempView(view)
+    return view
+
+
+def preview_query(spark: SparkSession, lake_dir: str) -> DataFrame:
+    """The first 20 rows of raw_personas, newest partition first."""
+    from lakeload.plans.query import preview
+
+    return preview(spark, PREVIEW_SQL.format(table=_view(spark, lake_dir, "raw_personas")))
+
+
+def export_query_csv(spark: SparkSession, lake_dir: str) -> DataFrame:
+    """Export all of raw_personas as CSV into a new folder and read it back."""
+    import uuid
+
+    from lakeload.operators.sinks import read_exported_csv
+    from lakeload.plans.query import export_query_csv as export
+    from lakeload.workspace import shared_folder
+
+    view = _view(spark, lake_dir, "raw_personas")
+    path = f"{shared_folder(spark)}/lakeload/export-{uuid.uuid4().hex}"
+    sql = f"SELECT * FROM {view}"
+    options = export(spark, sql, path)
+    return read_exported_csv(spark, path, spark.sql(sql).schema, options)

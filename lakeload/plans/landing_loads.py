@@ -52,15 +52,21 @@ def check_landed(spark: SparkSession, root: str, feeds: DataFrame, landed_files:
 
 def load_landed(spark: SparkSession, root: str, feeds: DataFrame, landed_files: DataFrame,
                 columns: DataFrame, entity: str, table: str, keys: str | list[str] | None = None,
-                descending: bool = False, null_sentinel: str | None = None) -> LandedLoad:
+                descending: bool = False, null_sentinel: str | None = None,
+                until: str | None = None, report_name: str | None = None) -> LandedLoad:
     """Load every accepted delivery of ``entity`` under ``root`` into ``table``.
 
     Process dates run ascending (or ``descending``); with ``keys`` each date
     inserts only records whose key neither the table nor an earlier date holds.
+    ``until`` stops after that process date. Rerunning an incremental load
+    resumes it: dates already committed add nothing.
     """
     dl, lines, charsets, verdicts = check_landed(spark, root, feeds, landed_files, columns, entity)
     verdicts = materialise(verdicts, "verdicts")
     accepted = dl.join(verdicts.filter(F.col("status") == "accepted").select("file_id"), "file_id")
     dates = sorted((r[0] for r in accepted.select("process_date").distinct().collect()), reverse=descending)
-    result = load_files(spark, lines, accepted, table, dates, keys, null_sentinel, charsets, verdicts)
+    if until is not None:
+        dates = [d for d in dates if d <= until]
+    result = load_files(spark, lines, accepted, table, dates, keys, null_sentinel, charsets, verdicts,
+                        report_name=report_name)
     return LandedLoad(result=result, verdicts=verdicts)

@@ -110,7 +110,7 @@ def records_from_lines(lines: DataFrame, files: DataFrame, columns: list[str],
 def load_files(spark: SparkSession, lines: DataFrame, files: DataFrame, table: str,
                dates: list[str] | None = None, keys: str | list[str] | None = None,
                null_sentinel: str | None = None, charsets: DataFrame | None = None,
-               verdicts: DataFrame | None = None) -> LoadResult:
+               verdicts: DataFrame | None = None, report_name: str | None = None) -> LoadResult:
     """Load landed files into ``table``, each into its process-date partition.
 
     ``files`` lists the files to load with their feed's promises; ``dates``
@@ -135,7 +135,7 @@ def load_files(spark: SparkSession, lines: DataFrame, files: DataFrame, table: s
             raise ValueError(f"requested files were rejected by validation: {bad_ids}")
     schema = table_schema(spark, table)
     records = records_from_lines(lines, wanted, schema.data_columns, charsets)
-    return load_records(spark, records, table, dates, keys, null_sentinel)
+    return load_records(spark, records, table, dates, keys, null_sentinel, report_name)
 
 
 def load_query(spark: SparkSession, sql: str | dict[str, str], table: str, dates: list[str],
