@@ -91,7 +91,7 @@ def decoded_files(scale: str):
     return out
 
 
-def validation(scale: str) -> pd.DataFrame:
+def validation(scale: str, overwritten: bool = True) -> pd.DataFrame:
     feeds = read(scale, "feeds").set_index("feed_id")
     landed = read(scale, "landed_files")
     cat = read(scale, "catalog_columns")
@@ -103,7 +103,7 @@ def validation(scale: str) -> pd.DataFrame:
         f = feeds.loc[r.feed_id]
         pdate = process_date(r.path, f.path_template)
         reason = None
-        if last[r.path] != r.file_id:
+        if overwritten and last[r.path] != r.file_id:
             reason = "overwritten"
         elif not is_date(pdate):
             reason = "invalid_date"
@@ -115,12 +115,12 @@ def validation(scale: str) -> pd.DataFrame:
     return pd.DataFrame(rows, columns=["file_id", "path", "process_date", "status", "reason"])
 
 
-def records(scale: str, entity: str) -> pd.DataFrame:
+def records(scale: str, entity: str, overwritten: bool = True) -> pd.DataFrame:
     """Records of accepted files of ``entity`` with process_date and file_id."""
     feeds = read(scale, "feeds").set_index("feed_id")
     landed = read(scale, "landed_files").set_index("file_id")
     cat = read(scale, "catalog_columns")
-    verdicts = validation(scale)
+    verdicts = validation(scale, overwritten)
     files = decoded_files(scale)
     out = []
     for v in verdicts[verdicts.status == "accepted"].itertuples():
