@@ -273,3 +273,10 @@ def export_query_csv(spark: SparkSession, lake_dir: str) -> DataFrame:
     sql = f"SELECT * FROM {view}"
     options = export(spark, sql, path)
     return read_exported_csv(spark, path, spark.sql(sql).schema, options)
+
+
+def identity_clusters(spark: SparkSession, lake_dir: str) -> DataFrame:
+    """Person ids grouped by shared identity numbers, however long the chain."""
+    from lakeload.plans.clusters import identity_clusters as clusters
+
+    return clusters(lake_table(spark, lake_dir, "raw_personas"))

@@ -193,3 +193,40 @@ def repair(scale: str, match: str = "contains") -> tuple[list[tuple], list[tuple
             else:
                 dropped.append((fid, i, r, hit))
     return out, dropped
+
+
+def identity_clusters(scale: str) -> list[tuple]:
+    """Union-find over ids sharing a linkable identity number."""
+    import re
+
+    df = read(scale, "raw_personas")
+    parent: dict[int, int] = {}
+
+    def find(x):
+        while parent[x] != x:
+            parent[x] = parent[parent[x]]
+            x = parent[x]
+        return x
+
+    by_dni: dict[int, int] = {}
+    for idp, dni in zip(df.id_persona, df.dni):
+        if idp is None or not re.fullmatch(r"[0-9]{1,18}", idp.strip(" ")):
+            continue
+        i = int(idp.strip(" "))
+        parent.setdefault(i, i)
+        if dni is None:
+            continue
+        d = dni.strip(" ").replace(".", "")
+        if not re.fullmatch(r"[0-9]{7,8}", d) or set(d) == {"0"}:
+            continue
+        d = int(d)
+        if d in by_dni:
+            a, b = find(i), find(by_dni[d])
+            parent[max(a, b)] = min(a, b)
+        else:
+            by_dni[d] = i
+    roots = {i: find(i) for i in parent}
+    sizes: dict[int, int] = {}
+    for r in roots.values():
+        sizes[r] = sizes.get(r, 0) + 1
+    return [(i, r, sizes[r]) for i, r in roots.items()]
