@@ -280,3 +280,11 @@ def identity_clusters(spark: SparkSession, lake_dir: str) -> DataFrame:
     from lakeload.plans.clusters import identity_clusters as clusters
 
     return clusters(lake_table(spark, lake_dir, "raw_personas"))
+
+
+def line_kind_classifier(spark: SparkSession, lake_dir: str) -> DataFrame:
+    """Predicted kind of every landed line (data, header, blank, trailer, malformed)."""
+    from lakeload.plans.line_kinds import classify_lines
+
+    lines, feeds, landed, columns = _landing(spark, lake_dir)
+    return classify_lines(lines, feeds, landed, columns, lake_table(spark, lake_dir, "line_labels")).predictions
