@@ -70,3 +70,31 @@ def load_landed(spark: SparkSession, root: str, feeds: DataFrame, landed_files:
     result = load_files(spark, lines, accepted, table, dates, keys, null_sentinel, charsets, verdicts,
                         report_name=report_name)
     return LandedLoad(result=result, verdicts=verdicts)
+
+
+def repair_then_load(spark: SparkSession, root: str, feeds: DataFrame, landed_files: DataFrame,
+                     columns: DataFrame, entity: str, table: str, out_dir: str) -> LandedLoad:
+    """Repair the headers of an entity's files into ``out_dir``, then load them in full.
+
+    Every repaired file starts with the canonical header, so it is read as
+    having one; its process date comes from its original path. UTF-16 files
+    are not repaired and therefore not loaded.
+    """
+    from lakeload.operators.charsets import decode_lines as decode
+    from lakeload.plans.repair import repair_headers
+
+    dl = landed_files_of(feeds, landed_files, entity)
+    last = latest_deliveries(dl.select("file_id", "path", "landed_at")).filter("is_last")
+    on_disk = dl.join(last.select("file_id"), "file_id", "left_semi")
+    lines, charsets = read_landed(spark, on_disk.select("file_id", "path"), root)
+    rep = repair_headers(lines, on_disk, charsets, columns, out_dir)
+    repaired = on_disk.join(rep.not_repaired.select("file_id"), "file_id", "left_anti")
+    rlines, rcharsets = read_landed(spark, repaired.select("file_id", "path"), out_dir)
+    meta = repaired.withColumn("has_header", F.lit(True))
+    verdicts = materialise(
+        validate_deliveries(meta, clean_lines(decode(rlines, rcharsets)), columns, check_overwritten=False),
+        "verdicts")
+    accepted = meta.join(verdicts.filter(F.col("status") == "accepted").select("file_id"), "file_id")
+    dates = sorted(r[0] for r in accepted.select("process_date").distinct().collect())
+    result = load_files(spark, rlines, accepted, table, dates, charsets=rcharsets, verdicts=verdicts)
+    return LandedLoad(result=result, verdicts=verdicts)
