@@ -6,7 +6,7 @@ that goes A -> B -> A is not inserted at the return to A.
 
 Keys compare null-safely (NULL equals NULL) unless a sentinel is given, in
 which case NULL keys are first replaced by that text on both sides, so NULL
-also matches the literal text (the behaviour of the original tool).
+also matches that literal text (the classic "nvl(key, 'null')" comparison).
 
 Both filters are one anti-join against the distinct history keys, planned by
 Spark as a broadcast or shuffled hash join; AQE splits skewed key partitions.

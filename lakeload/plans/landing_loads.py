@@ -98,3 +98,40 @@ def repair_then_load(spark: SparkSession, root: str, feeds: DataFrame, landed_fi
     dates = sorted(r[0] for r in accepted.select("process_date").distinct().collect())
     result = load_files(spark, rlines, accepted, table, dates, charsets=rcharsets, verdicts=verdicts)
     return LandedLoad(result=result, verdicts=verdicts)
+
+
+def load_feeds_concurrently(spark: SparkSession, root: str, feeds: DataFrame, landed_files: DataFrame,
+                            columns: DataFrame, entity: str, table: str, keys: str | list[str] | None = None,
+                            workers: int = 4) -> LandedLoad:
+    """Load all feeds of ``entity`` at the same time into ``table``.
+
+    Each feed's deliveries are read, decoded, validated and turned into
+    records by its own Spark job, submitted from parallel threads so the
+    scheduler runs them side by side. The records are then appended in one
+    batched incremental commit: concurrent writers to one table could each
+    insert the same new key, a single commit cannot.
+    """
+    from concurrent.futures import ThreadPoolExecutor
+
+    from lakeload.plans.loads import load_records, records_from_lines
+    from lakeload.sources.catalog import table_schema
+
+    feed_ids = [r[0] for r in feeds.filter(F.col("entity") == entity).select("feed_id").collect()]
+    cols = table_schema(spark, table).data_columns
+
+    def one(feed_id):
+        dl, lines, charsets, verdicts = check_landed(
+            spark, root, feeds.filter(F.col("feed_id") == feed_id), landed_files, columns, entity)
+        verdicts = materialise(verdicts, "verdicts")
+        ok = dl.join(verdicts.filter(F.col("status") == "accepted").select("file_id"), "file_id")
+        return materialise(records_from_lines(lines, ok, cols, charsets), "feed-records"), verdicts
+
+    with ThreadPoolExecutor(max_workers=workers) as pool:
+        parts = list(pool.map(one, feed_ids))
+    records = parts[0][0]
+    verdicts = parts[0][1]
+    for r, v in parts[1:]:
+        records, verdicts = records.unionByName(r), verdicts.unionByName(v)
+    dates = sorted(r[0] for r in records.select("process_date").distinct().collect())
+    result = load_records(spark, records, table, dates, keys)
+    return LandedLoad(result=result, verdicts=verdicts)

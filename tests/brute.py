@@ -140,7 +140,7 @@ def records(scale: str, entity: str, overwritten: bool = True) -> pd.DataFrame:
 
 def incremental(recs: pd.DataFrame, history: pd.DataFrame, keys: list[str], dates: list[str],
                 sentinel: str | None = None) -> pd.DataFrame:
-    """Date-by-date incremental load, the way the original tool runs it."""
+    """Date-by-date incremental load: one anti-join per date against everything loaded so far."""
     def key(row):
         return tuple((sentinel if row[k] is None or (isinstance(row[k], float) and pd.isna(row[k])) and sentinel
                       else ("<NULL>" if row[k] is None or (isinstance(row[k], float) and pd.isna(row[k])) else row[k]))
