@@ -28,3 +28,19 @@ def test_scan_reads_only_needed_columns(spark, lake):
 def test_filter_reaches_the_scan(spark, lake):
     plan = plan_of(jobs.partition_diff(spark, lake))
     assert "PushedFilters: [In(fecha_proceso" in plan or "PushedFilters: [Or(" in plan or "fecha_proceso" in plan.split("PushedFilters")[1][:200]
+
+
+def test_history_scan_reads_only_keys(spark, tmp_path):
+    from lakeload.operators.delta import first_seen
+
+    name = f"hist_{tmp_path.name.replace('-', '_')}"
+    spark.sql(f"CREATE TABLE {name} (id_persona string, nombre string, dni string, fecha_proceso string) "
+              f"USING parquet PARTITIONED BY (fecha_proceso) LOCATION '{tmp_path}/t'")
+    spark.sql(f"INSERT INTO {name} VALUES ('1', 'Ana', '100', '20240101')")
+    incoming = spark.createDataFrame([("1", "Ana", "100", 0), ("2", None, None, 1)],
+                                     "id_persona string, nombre string, dni string, ord int")
+    out = first_seen(incoming, spark.table(name), ["id_persona"], "ord")
+    plan = plan_of(out)
+    assert "ReadSchema: struct<id_persona:string>" in plan
+    assert "NestedLoop" not in plan and "CartesianProduct" not in plan
+    assert [r.id_persona for r in out.collect()] == ["2"]
