@@ -1,7 +1,5 @@
 """Ad hoc and date-parameterised SQL, preview and export."""
 
-import re
-
 from pyspark.sql import DataFrame, SparkSession
 
 from lakeload.functions.dates import validate_process_dates
@@ -44,6 +42,3 @@ def export_query_csv(spark: SparkSession, sql: str, path: str) -> dict[str, str]
     """Save a query's result as CSV into a new folder; return the read options."""
     return export_csv(spark.sql(sql), path)
 
-
-def is_single_statement(sql: str) -> bool:
-    return len([s for s in re.split(r";\s*", sql.strip()) if s]) == 1
