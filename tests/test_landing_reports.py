@@ -179,3 +179,40 @@ def test_repair_lines_and_dropped(spark, lake, match):
     rep = jobs._repair(spark, lake, match)
     assert C.spark_rows(rep.lines) == C.canon(want_lines)
     assert C.spark_rows(rep.dropped) == C.canon(want_dropped)
+
+
+@pytest.mark.parametrize("scale", SCALES)
+def test_snapshot_missing_ids(spark, scale):
+    feeds = brute.read(scale, "feeds").set_index("feed_id")
+    landed = brute.read(scale, "landed_files")
+    snap = landed[landed.path == jobs.SNAPSHOT_PATH].sort_values(["landed_at", "file_id"]).iloc[-1]
+    f = feeds.loc[snap.feed_id]
+    texts = [t for _, t in brute.decoded_files(scale)[int(snap.file_id)][1] if t != ""]
+    if f.has_header:
+        texts = texts[1:]
+
+    def idn(v):
+        return int(v.strip(" ")) if v is not None and re.fullmatch(r"[0-9]{1,18}", v.strip(" ")) else None
+
+    in_snap = {idn(brute.split_line(t, f.delimiter)[0]) for t in texts}
+    stored = {idn(v) for v in brute.read(scale, "raw_personas").id_persona}
+    want = C.canon((i,) for i in stored - in_snap if i is not None)
+    assert C.spark_rows(jobs.snapshot_missing_ids(spark, lake(scale))) == want
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_line_kind_quality(spark, scale):
+    from lakeload.plans.line_kinds import classify_lines
+    from lakeload.sources.lake import lake_table
+
+    d = lake(scale)
+    res = classify_lines(*(lake_table(spark, d, n) for n in
+                           ("file_lines", "feeds", "landed_files", "catalog_columns", "line_labels")))
+    q = {r.kind: r for r in res.quality.collect()}
+    assert q["all"].recall >= 0.97
+    for kind in ("header", "blank", "trailer"):
+        if kind in q:
+            assert q[kind].recall >= 0.9
+    if "malformed" in q:
+        assert q["malformed"].recall >= 0.5
+    assert res.predictions.count() == lake_table(spark, d, "file_lines").count()
