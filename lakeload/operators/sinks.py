@@ -18,9 +18,9 @@ def append(df: DataFrame, table: str, date_column: str, dates: list[str],
     """Append ``df`` to ``table`` and report rows written per date.
 
     ``df`` must hold the table's columns (data columns, then partition
-    columns, as ``conform`` leaves them). Rows are rebalanced on the date
-    column so each date is written by few tasks, with AQE splitting a hot
-    date. Counts come from an observation on the write
+    columns, as ``conform`` leaves them). With one partition level rows are
+    rebalanced on the date, so each date is written by few tasks and AQE
+    splits a hot date; deeper levels are hashed on all partition columns. Counts come from an observation on the write
     itself, so they are right even when the batch reads the target. Dates of
     ``dates`` that wrote nothing are reported with 0. One write is one commit.
     """
@@ -30,9 +30,17 @@ def append(df: DataFrame, table: str, date_column: str, dates: list[str],
     counted = df.observe(obs, *[
         F.count_if(F.col(date_column) == F.lit(d)).alias(f"d{i}") for i, d in enumerate(dates)
     ], F.count(F.lit(1)).alias("all"))
-    # Rebalance on the date alone: AQE can split a hot date, and a date's rows
-    # stay together, so deeper partition levels do not scatter small files.
-    counted.hint("rebalance", date_column).write.insertInto(table)
+    parts = list(schema.partitions)
+    if len(parts) == 1:
+        # One level: rebalance on the date, so AQE can split a hot date.
+        out = counted.hint("rebalance", date_column)
+    else:
+        # Deeper levels hold many small partitions: hashing on all partition
+        # columns spreads them over every task (AQE would coalesce them into
+        # a few tasks that then create thousands of files one by one).
+        n = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        out = counted.repartition(n, *parts)
+    out.write.insertInto(table)
     got = obs.get
     rows = [(report_name or table, d, int(got[f"d{i}"])) for i, d in enumerate(dates)]
     return df.sparkSession.createDataFrame(rows, REPORT_SCHEMA)
