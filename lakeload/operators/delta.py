@@ -56,7 +56,7 @@ def new_rows(incoming: DataFrame, existing: DataFrame, keys: list[str],
     return out.drop(*[f"__k{i}" for i in range(len(keys))])
 
 
-def first_seen(incoming: DataFrame, existing: DataFrame, keys: list[str], order: str,
+def first_seen(incoming: DataFrame, existing: DataFrame | None, keys: list[str], order: str,
                null_sentinel: str | None = None) -> DataFrame:
     """Batched multi-date delta.
 
@@ -68,9 +68,10 @@ def first_seen(incoming: DataFrame, existing: DataFrame, keys: list[str], order:
 
     The earliest ordinal per key is an aggregation (combined map-side, so a
     hot key costs one row per task), joined back with a semi-join on
-    ``(key, ordinal)``.
+    ``(key, ordinal)``. ``existing=None`` means the anti-join was already
+    applied to ``incoming``.
     """
-    candidates = new_rows(incoming, existing, keys, null_sentinel)
+    candidates = incoming if existing is None else new_rows(incoming, existing, keys, null_sentinel)
     cand = candidates.select("*", *_key_exprs(candidates, keys, null_sentinel, "__k"))
     firsts = cand.groupBy(*[f"__k{i}" for i in range(len(keys))]).agg(F.min(order).alias("__first"))
     firsts = firsts.select(*[F.col(f"__k{i}").alias(f"__f{i}") for i in range(len(keys))], "__first")

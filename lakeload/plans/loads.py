@@ -87,8 +87,13 @@ def load_records(spark: SparkSession, records: DataFrame, table: str, dates: lis
         key_cols = resolve_keys(keys, [c for c in schema.data_columns])
         history = spark.table(table)
         ordinal = F.array_position(F.array(*[F.lit(d) for d in dates]), F.col(date_col))
-        batch = first_seen(conformed.withColumn(ORDINAL, ordinal), history, key_cols, ORDINAL, null_sentinel)
-        conformed = batch.drop(ORDINAL)
+        # Rows whose key the table lacks are written once to the shared folder:
+        # the earliest-date filter reads them twice, and parsing the files
+        # again for each read would cost more than the copy.
+        candidates = materialise(
+            new_rows(conformed.withColumn(ORDINAL, ordinal), history, key_cols, null_sentinel),
+            "delta-candidates")
+        conformed = first_seen(candidates, None, key_cols, ORDINAL, null_sentinel).drop(ORDINAL)
     return insert_batch(spark, conformed, table, dates, report_name)
 
 
