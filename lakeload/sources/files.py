@@ -27,7 +27,10 @@ NEWLINE_UTF16LE = "\n\u0000"
 
 
 def _local_uri_to_path(uri):
-    return F.url_decode(F.regexp_replace(uri, r"^file:(//)?", ""))
+    # URI escapes are decoded; a literal "+" is kept (form decoding would
+    # turn it into a space).
+    no_scheme = F.regexp_replace(uri, r"^file:(//)?", "")
+    return F.url_decode(F.replace(no_scheme, F.lit("+"), F.lit("%2B")))
 
 
 def read_lines(spark: SparkSession, paths: list[str], line_sep: str = NEWLINE) -> DataFrame:

@@ -156,3 +156,28 @@ def test_renumber_across_chunks(spark):
     got = {(r.f, r.n): r.k for r in renumber(df, "f", "n", "k", chunk=4).collect()}
     assert [got[(7, n)] for n in kept] == list(range(1, len(kept) + 1))
     assert got[(8, 5)] == 1
+
+
+def test_read_lines_keeps_bytes_and_numbers_lines(spark, tmp_path):
+    import gzip
+
+    from lakeload.sources.files import NEWLINE_UTF16LE, read_lines
+
+    # Made-up files: a BOM, CRLF endings, a blank line, a lone CR, and names
+    # with a space and a plus sign.
+    plain = tmp_path / "a b+c.txt"
+    plain.write_bytes(b"\xef\xbb\xbfid|x\r\n1|Mu\xf1oz\r\n\r\n2|a\rb\n")
+    packed = tmp_path / "d.txt.gz"
+    with gzip.open(packed, "wb") as g:
+        g.write(b"h\n1\n2\n")
+    wide = tmp_path / "w.txt"
+    wide.write_bytes("id|n\n1|Muñoz\n".encode("utf-16-le"))
+    got = {(r.path.split("/")[-1], r.line_no): bytes(r.raw)
+           for r in read_lines(spark, [str(plain), str(packed)]).collect()}
+    assert got[("a b+c.txt", 2)] == b"1|Mu\xf1oz\r"
+    assert got[("a b+c.txt", 3)] == b"\r"
+    assert got[("a b+c.txt", 4)] == b"2|a\rb"
+    assert got[("d.txt.gz", 3)] == b"2"
+    assert len(got) == 7
+    w = {r.line_no: bytes(r.raw) for r in read_lines(spark, [str(wide)], NEWLINE_UTF16LE).collect()}
+    assert w == {1: "id|n".encode("utf-16-le"), 2: "1|Muñoz".encode("utf-16-le")}
