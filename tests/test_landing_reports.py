@@ -216,3 +216,31 @@ def test_line_kind_quality(spark, scale):
     if "malformed" in q:
         assert q["malformed"].recall >= 0.5
     assert res.predictions.count() == lake_table(spark, d, "file_lines").count()
+
+
+@pytest.mark.parametrize("scale", SCALES)
+def test_sender_scorecard(spark, scale):
+    import datetime as dt
+
+    feeds = brute.read(scale, "feeds").set_index("feed_id")
+    landed = brute.read(scale, "landed_files")
+    verdicts = brute.validation(scale).set_index("file_id")
+    contents = brute.file_contents(brute.read(scale, "file_lines"))
+    ncols = _expected_columns(scale)
+    decoded = brute.decoded_files(scale)
+    card = {int(f): [0, 0, 0, 0, 0] for f in feeds.index}
+    for r in landed.itertuples():
+        c = card[int(r.feed_id)]
+        f = feeds.loc[r.feed_id]
+        c[0] += 1
+        c[1] += verdicts.loc[r.file_id].status == "rejected"
+        d = brute.process_date(r.path, f.path_template)
+        if brute.is_date(d) and (r.landed_at.date() - dt.datetime.strptime(d, "%Y%m%d").date()).days > 1:
+            c[2] += 1
+        c[3] += len(contents.get(int(r.file_id), []))
+        body = [t for _, t in decoded.get(int(r.file_id), ("", []))[1] if t != ""]
+        if f.has_header:
+            body = body[1:]
+        c[4] += sum(len(brute.split_line(t, f.delimiter)) != ncols[f.target_table] for t in body)
+    want = C.canon((f, *map(int, v)) for f, v in card.items())
+    assert C.spark_rows(jobs.sender_scorecard(spark, lake(scale))) == want
