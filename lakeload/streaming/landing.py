@@ -78,7 +78,11 @@ def batch_records(notices: DataFrame, feeds: DataFrame, lines: DataFrame, column
     Records carry ``process_date`` and the arrival rank ``__arrival``.
     """
     dl = deliveries(feeds.filter(F.col("entity") == entity), notices).filter(F.col("entity") == entity)
-    blines = lines.join(dl.select("file_id"), "file_id", "left_semi")
+    # A micro-batch names a bounded set of deliveries; filtering the lines
+    # store by their ids lets the scan skip what no delivery of the batch holds
+    # instead of reading the whole store on every trigger.
+    ids = [r[0] for r in dl.select("file_id").collect()]
+    blines = lines.filter(F.col("file_id").isin(ids))
     cleaned = clean_lines(decode_lines(blines, detect_charsets(blines, dl)))
     verdicts = validate_deliveries(dl, cleaned, columns, check_overwritten=False)
     ok = dl.join(verdicts.filter("status = 'accepted'").select("file_id"), "file_id")
