@@ -11,7 +11,7 @@ from __future__ import annotations
 import os
 import re
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from functools import lru_cache
 from itertools import chain
 
@@ -19,7 +19,32 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-SLICE_BYTES = 8 << 20
+SLICE_BYTES = 4 << 20
+MOST_KNOWN = 1_000_000  # stretches that a worker remembers, about 150 MB
+
+
+class Known:
+    """Ids of the stretches that this worker has encoded lately."""
+
+    def __init__(self) -> None:
+        self.forget()
+
+    def forget(self) -> None:
+        self.places: dict[str, int] = {}
+        self.ids = np.zeros(0, dtype=np.uint32)
+        self.bounds = np.zeros(1, dtype=np.int64)
+
+    def look_up(self, tokenizer, words: list[str]) -> np.ndarray:
+        """The words' places in `bounds`; new ones are encoded first."""
+        if len(self.places) > MOST_KNOWN:
+            self.forget()
+        new = list({w for w in words if w not in self.places})
+        ids = [x.ids for x in tokenizer.encode_batch_fast(new, add_special_tokens=False)]
+        self.places.update(zip(new, range(len(self.places), len(self.places) + len(new)), strict=True))
+        sizes = np.fromiter(map(len, ids), np.int64, len(ids))
+        self.bounds = np.concatenate([self.bounds, self.bounds[-1] + np.cumsum(sizes)])
+        self.ids = np.concatenate([self.ids, np.fromiter(chain.from_iterable(ids), np.uint32, sizes.sum())])
+        return np.fromiter(map(self.places.__getitem__, words), np.int64, len(words))
 
 
 @dataclass(frozen=True)
@@ -35,6 +60,7 @@ class Encoder:
     cut: re.Pattern = re.compile(r" (?=\S)")
     odd: str = r" \s| $"
     space: str = " "
+    known: Known = field(default_factory=Known, compare=False)
 
 
 def tokenizer_path(name: str, folder: str | None = None) -> str:
@@ -90,12 +116,12 @@ def distinct_stretches(encoder: Encoder, texts: pa.Array) -> tuple[list[str], np
 
 
 def count_tokens(encoder: Encoder, texts: pa.Array) -> np.ndarray:
-    """Tokens of each text; no id of the texts is laid out."""
+    """Tokens of each text; the ids of the texts are not laid out."""
     if not len(texts):
         return np.zeros(0, dtype=np.int64)
     words, places, bounds = distinct_stretches(encoder, texts)
-    lengths = np.fromiter(map(len, encoder.tokenizer.encode_batch_fast(words, add_special_tokens=False)), np.int64, len(words))
-    return np.add.reduceat(lengths[places], bounds[:-1])
+    known = encoder.known.look_up(encoder.tokenizer, words)
+    return np.add.reduceat(np.diff(encoder.known.bounds)[known][places], bounds[:-1])
 
 
 def encode(encoder: Encoder, texts: pa.Array, end_id: int | None) -> tuple[np.ndarray, np.ndarray]:
@@ -103,12 +129,10 @@ def encode(encoder: Encoder, texts: pa.Array, end_id: int | None) -> tuple[np.nd
     if not len(texts):
         return np.zeros(0, dtype=np.uint32), np.zeros(1, dtype=np.int64)
     words, places, bounds = distinct_stretches(encoder, texts)
-    ids = [x.ids for x in encoder.tokenizer.encode_batch_fast(words, add_special_tokens=False)]
-    lengths = np.fromiter(map(len, ids), np.int64, len(ids))
-    pool = np.fromiter(chain.from_iterable(ids), np.uint32, lengths.sum())
-    begins = np.cumsum(lengths) - lengths
-    taken = lengths[places]
+    places = encoder.known.look_up(encoder.tokenizer, words)[places]
+    begins = encoder.known.bounds[places]
+    taken = encoder.known.bounds[places + 1] - begins
     laid = np.concatenate([[0], np.cumsum(taken)])
-    out = pool[np.repeat(begins[places] - laid[:-1], taken) + np.arange(laid[-1])]
+    out = encoder.known.ids[np.repeat(begins - laid[:-1], taken) + np.arange(laid[-1])]
     ends = laid[bounds]
     return (out, ends) if end_id is None else (np.insert(out, ends[1:], end_id), ends + np.arange(len(ends)))
