@@ -8,6 +8,7 @@ stretches than words, and only those go through the tokenizers library.
 
 from __future__ import annotations
 
+import ctypes
 import os
 import re
 from collections.abc import Iterator
@@ -19,7 +20,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-SLICE_BYTES = 4 << 20
+SLICE_BYTES = 2 << 20
 MOST_KNOWN = 1_000_000  # stretches that a worker remembers, about 150 MB
 
 
@@ -77,6 +78,13 @@ def load_encoder(path: str) -> Encoder:
     return Encoder(Tokenizer.from_file(path))
 
 
+def release_memory() -> None:
+    """Give freed memory back to the system: an idle worker shares its executor's with the JVM."""
+    pa.default_memory_pool().release_unused()
+    if trim := getattr(ctypes.CDLL(None), "malloc_trim", None):
+        trim(0)
+
+
 def text_slices(batch: pa.RecordBatch, column: str = "text", most: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
     """Cut a batch into runs of rows that hold about `most` bytes of text each."""
     if not batch.num_rows:
@@ -86,6 +94,7 @@ def text_slices(batch: pa.RecordBatch, column: str = "text", most: int = SLICE_B
     cuts = np.flatnonzero(np.diff(part, prepend=-1))
     for a, b in zip(cuts, [*cuts[1:], batch.num_rows], strict=True):
         yield batch.slice(a, b - a)
+    release_memory()
 
 
 def stretches(encoder: Encoder, texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
