@@ -18,6 +18,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -31,6 +32,8 @@ from lakeload.workspace import materialise
 
 BAND_RATIO = 1.5
 SPARE = 2  # more partitions than needed, so that empty ones rarely have to count as agreeing
+PAIRS_TOGETHER = 50_000  # pairs whose sketches are compared at once
+SKETCH_WORDS = 1 << 20  # and words of their sketches
 TOGETHER = 4096  # sets of one signature compared in one task
 
 SETS = "doc_id long, n long, set_id long, signatures array<long>, sketch binary"
@@ -131,25 +134,38 @@ def run_pairs(runs: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         apart += 1
 
 
+def near_sketches(sketches: list[np.ndarray], n: np.ndarray, i: np.ndarray, j: np.ndarray, like: Similarity) -> np.ndarray:
+    """Which pairs of places (i, j) have sketches that allow a link."""
+    least = np.minimum(*(np.array([len(sketches[x]) for x in side.tolist()], dtype=np.int64) for side in (i, j)))
+    good = np.zeros(len(i), dtype=bool)
+    for length in np.unique(least).tolist():
+        every = np.flatnonzero(least == length)
+        for at in range(0, len(every), step := max(1, SKETCH_WORDS // length)):
+            some = every[at : at + step]
+            rows, place = np.unique(np.concatenate([i[some], j[some]]), return_inverse=True)
+            block = np.stack([fold(sketches[r], length) for r in rows.tolist()])
+            apart = np.bitwise_count(block[place[: len(some)]] ^ block[place[len(some) :]]).sum(axis=1, dtype=np.int64)
+            good[some] = apart <= like.difference(n[i[some]] + n[j[some]])
+    return good
+
+
 def may_link(rows: pa.Table, like: Similarity) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """Pairs of `rows` of one group whose labels differ and whose sizes and sketches
     allow a link. rows: group, low, high, block, n, label, sketch; sorted by group."""
     sketches = [np.frombuffer(s, np.uint64) for s in rows["sketch"].to_pylist()]
-    lengths = np.array([len(s) for s in sketches])
-    folded: dict[int, np.ndarray] = {}
     n, label, block = (rows[c].to_numpy() for c in ("n", "label", "block"))
     within = rows["low"].to_numpy() == rows["high"].to_numpy()
-    for i, j in run_pairs(rows["group"].to_numpy()):
-        good = (label[i] != label[j]) & (within[i] | (block[i] != block[j])) & (100 * np.minimum(n[i], n[j]) >= like.percent * np.maximum(n[i], n[j]))
-        i, j = i[good], j[good]
-        least = np.minimum(lengths[i], lengths[j])
-        for length in np.unique(least).tolist():
-            if length not in folded:
-                folded[length] = np.stack([fold(s, length) if len(s) >= length else np.zeros(length, np.uint64) for s in sketches])
-            a, b = i[least == length], j[least == length]
-            apart = np.bitwise_count(folded[length][a] ^ folded[length][b]).sum(axis=1, dtype=np.int64)
-            near = apart <= like.difference(n[a] + n[b])
-            yield a[near], b[near]
+    waiting, held = [], 0
+    for i, j in chain(run_pairs(rows["group"].to_numpy()), [(None, None)]):
+        if i is not None:
+            good = (label[i] != label[j]) & (within[i] | (block[i] != block[j])) & (100 * np.minimum(n[i], n[j]) >= like.percent * np.maximum(n[i], n[j]))
+            waiting.append((i[good], j[good]))
+            held += int(good.sum())
+        if held > PAIRS_TOGETHER or (i is None and held):
+            left, right = (np.concatenate(side) for side in zip(*waiting, strict=True))
+            near = near_sketches(sketches, n, left, right, like)
+            yield left[near], right[near]
+            waiting, held = [], 0
 
 
 def whole_runs(batches: Iterator[pa.RecordBatch], key: str) -> Iterator[pa.Table]:
@@ -241,14 +257,13 @@ def similar_documents(documents: DataFrame, like: Similarity = Similarity()) ->
 
     def near(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            good = []
-            for x, y, n in zip(batch["sketch_a"].to_pylist(), batch["sketch_b"].to_pylist(), batch["total"].to_pylist(), strict=True):
-                x, y = np.frombuffer(x, np.uint64), np.frombuffer(y, np.uint64)
-                least = min(len(x), len(y))
-                good.append(int(np.bitwise_count(fold(x, least) ^ fold(y, least)).sum(dtype=np.int64)) <= like.difference(n))
-            yield batch.select(["a", "b"]).filter(pa.array(good, pa.bool_()))
-
-    pairs = pairs.select("a", "b", "sketch_a", "sketch_b", (F.col("n_a") + F.col("n_b")).alias("total")).mapInArrow(near, PAIR_SCHEMA)
+            sketches = [np.frombuffer(x, np.uint64) for side in ("sketch_a", "sketch_b") for x in batch[side].to_pylist()]
+            sizes = np.concatenate([batch["n_a"].to_numpy(), batch["n_b"].to_numpy()])
+            places = np.arange(batch.num_rows)
+            good = near_sketches(sketches, sizes, places, places + batch.num_rows, like)
+            yield batch.select(["a", "b"]).filter(pa.array(good))
+
+    pairs = pairs.select("a", "b", "sketch_a", "sketch_b", "n_a", "n_b").mapInArrow(near, PAIR_SCHEMA)
     links = materialise(linked_pairs(pairs, documents, like).union(same), "links")
 
     # Second round: what shares a signature and is still apart.
