@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lakeload.llm.encoding import text_slices
-from lakeload.llm.words import Words, grams, hash_words
+from lakeload.llm.words import Words, grams, hash_words, mix
 from lakeload.workspace import materialise
 
 GRAM = 16  # words at the start of a suffix that neighbours must share
@@ -51,12 +51,12 @@ def minimisers(found: Words, window: int) -> tuple[np.ndarray, np.ndarray]:
     return places, hashes[places]
 
 
-def contexts(found: Words, at: np.ndarray, low: np.ndarray, high: np.ndarray, first: int, step: int, size: int) -> np.ndarray:
-    """32-bit hashes of `size` words from `at + first` on in steps; outside the document each word is unlike any other."""
+def contexts(found: Words, ids: np.ndarray, at: np.ndarray, low: np.ndarray, high: np.ndarray, first: int, step: int, size: int) -> np.ndarray:
+    """32-bit hashes of `size` words from `at + first` on in steps; outside its document (`ids`) each word is unlike any other."""
     places = at[:, None] + first + step * np.arange(size)
     inside = (places >= low[:, None]) & (places < high[:, None])
     words = (found.hashes[np.where(inside, places, 0)] >> np.uint64(32)).astype(np.uint32)
-    strange = (at[:, None] * 2654435761 + places * 40503 + (1 if step > 0 else 7)).astype(np.uint32)
+    strange = (mix(ids.astype(np.uint64)[:, None] + mix(places.astype(np.uint64))) >> np.uint64(32)).astype(np.uint32)
     return np.where(inside, words, strange)
 
 
@@ -89,10 +89,11 @@ def sparse_suffixes(documents: DataFrame, words: int) -> DataFrame:
                 doc = np.repeat(np.arange(part.num_rows), lists.value_lengths().to_numpy())
                 low, high = found.bounds[doc], found.bounds[doc + 1]
                 places = picks.field("place").to_numpy()
-                after = contexts(found, low + places, low, high, 0, 1, words).astype(">u4")
-                before = contexts(found, low + places, low, high, -1, -1, words - GRAM).astype(">u4")
+                ids = part["doc_id"].take(pa.array(doc))
+                after = contexts(found, ids.to_numpy(), low + places, low, high, 0, 1, words).astype(">u4")
+                before = contexts(found, ids.to_numpy(), low + places, low, high, -1, -1, words - GRAM).astype(">u4")
                 yield pa.RecordBatch.from_arrays(
-                    [picks.field("gram"), part["doc_id"].take(pa.array(doc)), picks.field("place"), *(pa.array([r.tobytes() for r in x], pa.binary()) for x in (after, before))],
+                    [picks.field("gram"), ids, picks.field("place"), *(pa.array([r.tobytes() for r in x], pa.binary()) for x in (after, before))],
                     ["gram", "doc_id", "place", "after", "before"])
 
     return documents.select("doc_id", "text").join(wanted, "doc_id").mapInArrow(lay_out, "gram long, doc_id long, place long, after binary, before binary")
