@@ -186,9 +186,10 @@ def whole_runs(batches: Iterator[pa.RecordBatch], key: str) -> Iterator[pa.Table
 PAIR_SCHEMA = "a long, b long"
 
 
-def near_pairs(shared: DataFrame, sets: DataFrame, labels: DataFrame, like: Similarity) -> DataFrame:
+def near_pairs(shared: DataFrame, sets: DataFrame, labels: DataFrame, like: Similarity, every: bool) -> DataFrame:
     """Pairs of documents that share a signature, lie in different components and
-    may be linked by their sketches. Members of a very common signature are dealt
+    may be linked by their sketches: `every` such pair, or only one for each document
+    and part of the signatures, which joins most of a large group's components. Members of a very common signature are dealt
     to pairs of blocks, so no task holds more than two blocks of sketches."""
     members = shared.select("signature", "doc_id").join(labels.withColumnRenamed("node", "doc_id"), "doc_id", "left").withColumn("label", F.coalesce("component", "doc_id"))
     mixed = members.groupBy("signature").agg(F.count(F.lit(1)).alias("size"), F.min("label").alias("lowest"), F.max("label").alias("highest")).filter("size > 2 and lowest < highest")
@@ -206,6 +207,8 @@ def near_pairs(shared: DataFrame, sets: DataFrame, labels: DataFrame, like: Simi
                 if len(i):
                     found.append(np.unique(np.stack([np.minimum(ids[i], ids[j]), np.maximum(ids[i], ids[j])], axis=1), axis=0))
             pairs = np.unique(np.concatenate(found), axis=0)
+            if not every:
+                pairs = pairs[np.unique(pairs[:, 1], return_index=True)[1]]
             yield pa.RecordBatch.from_arrays([pa.array(pairs[:, 0]), pa.array(pairs[:, 1])], ["a", "b"])
 
     return dealt.repartition("group").sortWithinPartitions("group").mapInArrow(compare, PAIR_SCHEMA).distinct()
@@ -266,8 +269,10 @@ def similar_documents(documents: DataFrame, like: Similarity = Similarity()) ->
     pairs = pairs.select("a", "b", "sketch_a", "sketch_b", "n_a", "n_b").mapInArrow(near, PAIR_SCHEMA)
     links = materialise(linked_pairs(pairs, documents, like).union(same), "links")
 
-    # Second round: what shares a signature and is still apart.
-    rest = linked_pairs(near_pairs(shared, sets, connected_components(links), like), documents, like)
-    components = connected_components(links.union(rest)).withColumnRenamed("node", "doc_id")
+    # Then what shares a signature and is still apart: one partner each, and at last all that remain.
+    for every in (False, True):
+        found = linked_pairs(near_pairs(shared, sets, connected_components(links), like, every), documents, like)
+        links = materialise(links.union(found), "links")
+    components = connected_components(links).withColumnRenamed("node", "doc_id")
     return sets.select("doc_id", F.col("n").alias("n_shingles")).join(components, "doc_id", "left").select(
         "doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component_id"))
