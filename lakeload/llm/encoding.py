@@ -20,7 +20,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-SLICE_BYTES = 2 << 20
+SLICE_BYTES = 1 << 20
 MOST_KNOWN = 1_000_000  # stretches that a worker remembers, about 150 MB
 
 

@@ -34,6 +34,7 @@ BAND_RATIO = 1.5
 SPARE = 2  # more partitions than needed, so that empty ones rarely have to count as agreeing
 PAIRS_TOGETHER = 50_000  # pairs whose sketches are compared at once
 SKETCH_WORDS = 1 << 20  # and words of their sketches
+ID_BITS = 1 << 26
 TOGETHER = 4096  # sets of one signature compared in one task
 
 SETS = "doc_id long, n long, set_id long, signatures array<long>, sketch binary"
@@ -103,7 +104,7 @@ def signatures(hashes: np.ndarray, like: Similarity) -> np.ndarray:
         if (~filled.all(axis=1)).sum() > SPARE:  # else some agreeing partition has elements in every pair of thirds
             filled[:] = True
         places = np.arange(3 * parts, dtype=np.uint64).reshape(parts, 3) + np.uint64(band << 40)
-        out.append(mix(pairs + mix(places + np.uint64(1)))[filled])
+        out.append(mix(pairs + mix(places + np.uint64(1)))[filled] >> np.uint64(16))  # 48 bits: they only propose pairs
     return np.concatenate(out)
 
 
@@ -214,18 +215,30 @@ def near_pairs(shared: DataFrame, sets: DataFrame, labels: DataFrame, like: Simi
     return dealt.repartition("group").sortWithinPartitions("group").mapInArrow(compare, PAIR_SCHEMA).distinct()
 
 
+def id_filter(ids: DataFrame) -> np.ndarray:
+    """Bits that are set for every doc_id of `ids`, and for few others while those are few."""
+    place = F.pmod("doc_id", F.lit(ID_BITS)) + 1
+    maps = ids.groupBy(F.bitmap_bucket_number(place).alias("part")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(place)).alias("bits")).collect()  # ID_BITS at most
+    out = np.zeros(ID_BITS // 8, dtype=np.uint8).reshape(-1, 4096)
+    for part, bits in maps:
+        out[part - 1] = np.frombuffer(bits, np.uint8)
+    return out.ravel()
+
+
 def linked_pairs(pairs: DataFrame, documents: DataFrame, like: Similarity) -> DataFrame:
     """The pairs (a, b) that the shingle sets of their documents link."""
     pairs = materialise(pairs, "pairs")
+    # A filter of fixed size picks the documents, so that their texts need no shuffle.
+    wanted = pairs.sparkSession.sparkContext.broadcast(id_filter(pairs.select(F.explode(F.array("a", "b")).alias("doc_id"))))
 
     def lay_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in text_slices(batch):
+            place = np.mod(batch["doc_id"].to_numpy(), ID_BITS)
+            for part in text_slices(batch.filter(pa.array((wanted.value[place >> 3] >> (place & 7).astype(np.uint8)) & 1 == 1))):
                 sets = [s.view(np.int64) for s in shingle_sets(part["text"], like.words)]
                 yield pa.RecordBatch.from_arrays([part["doc_id"], pa.array(sets, pa.list_(pa.int64()))], ["doc_id", "shingles"])
 
-    asked = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
-    sets = materialise(documents.select("doc_id", "text").join(asked, "doc_id", "left_semi").mapInArrow(lay_out, "doc_id long, shingles array<long>"), "shingles")
+    sets = materialise(documents.select("doc_id", "text").filter("doc_id is not null").mapInArrow(lay_out, "doc_id long, shingles array<long>"), "shingles")
     both = (pairs.join(sets.select(F.col("doc_id").alias("a"), F.col("shingles").alias("x")), "a")
             .join(sets.select(F.col("doc_id").alias("b"), F.col("shingles").alias("y")), "b"))
     common = F.size(F.array_intersect("x", "y"))
