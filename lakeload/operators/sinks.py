@@ -49,15 +49,15 @@ def append(df: DataFrame, table: str, date_column: str, dates: list[str],
 def export_csv(df: DataFrame, path: str) -> dict[str, str]:
     """Write ``df`` as CSV into a new folder ``path``; return the read options.
 
-    The options make the export lossless for text: NULL is written as ``\\N``
-    and an empty string as ``""``, spaces are never trimmed, quotes are
-    doubled and every field is quoted, so commas, quotes and newlines
-    survive. Complex columns are written as JSON. Fails if ``path`` exists.
+    The export is lossless for text: NULL is written as ``\\N``, and a text that
+    starts with a backslash gets one more, so no text looks like NULL. Spaces
+    are never trimmed, quotes are doubled and every field is quoted, so commas,
+    quotes and newlines survive. Complex columns are written as JSON. Fails if ``path`` exists.
     """
     opts = {
         "header": "true",
         "nullValue": "\\N",
-        "emptyValue": '""',
+        "emptyValue": "",
         "quote": '"',
         "escape": '"',
         "quoteAll": "true",
@@ -70,6 +70,8 @@ def export_csv(df: DataFrame, path: str) -> dict[str, str]:
     for f in df.schema.fields:
         if isinstance(f.dataType, (T.StructType, T.ArrayType, T.MapType)):
             cols.append(F.to_json(F.col(f"`{f.name}`")).alias(f.name))
+        elif isinstance(f.dataType, T.StringType):
+            cols.append(F.regexp_replace(F.col(f"`{f.name}`"), r"^\\", r"\\\\").alias(f.name))
         else:
             cols.append(F.col(f"`{f.name}`"))
     df.select(*cols).write.mode("errorifexists").options(**opts).csv(path)
@@ -82,4 +84,6 @@ def export_csv(df: DataFrame, path: str) -> dict[str, str]:
 
 def read_exported_csv(spark: SparkSession, path: str, schema: T.StructType, options: dict[str, str]) -> DataFrame:
     """Read back an ``export_csv`` folder with the options it returned."""
-    return spark.read.schema(schema).options(**options).csv(path)
+    df = spark.read.schema(schema).options(**options).csv(path)
+    text = [f.name for f in schema.fields if isinstance(f.dataType, T.StringType)]
+    return df.withColumns({c: F.regexp_replace(F.col(f"`{c}`"), r"^\\\\", r"\\") for c in text})

@@ -1,60 +1,27 @@
 """Identity clusters: person ids linked through shared identity numbers.
 
-Two ids are linked when rows of theirs share an identity number; clusters
-are the connected groups of that relation. They are found by label
-propagation on the bipartite id-number graph, all in DataFrames:
-
-1. every id starts with its own number as label;
-2. each identity number takes the smallest label of its ids, and each id
-   the smallest label of its numbers (two grouped minimums, combined
-   map-side, so a number shared by very many ids costs one partial row per
-   task);
-3. pointer jumping (an id takes its label's label) halves the remaining
-   distance each round.
-
-Labels are written to the shared folder every round, so lineage stays short
-and a lost executor recomputes one round at most. The loop ends when a round
-changes no label; the label is then the smallest id of the cluster.
+Two ids are linked when rows of theirs share an identity number; clusters are the
+connected groups of that relation. Each number links its ids to the smallest of
+them, a grouped minimum that is combined map-side, so a number that very many ids
+share adds one edge for each id. The clusters are the connected components.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lakeload.functions.numbers import dni_number, id_number
-from lakeload.workspace import materialise
-
-MAX_ROUNDS = 100
-
-
-def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
-    """``(node, label)``: label is the smallest node of the node's component.
-
-    ``nodes``: ``node``; ``edges``: ``(node, via)`` links a node to a
-    connector (two nodes sharing a connector are linked).
-    """
-    edges = materialise(edges.select("node", "via").distinct(), "cc-edges")
-    labels = materialise(nodes.select("node").distinct().withColumn("label", F.col("node")), "cc-labels")
-    for _ in range(MAX_ROUNDS):
-        via = edges.join(labels, "node").groupBy("via").agg(F.min("label").alias("vl"))
-        reach = edges.join(via, "via").groupBy("node").agg(F.min("vl").alias("rl"))
-        step = labels.join(reach, "node", "left").select(
-            "node", F.least("label", F.coalesce("rl", "label")).alias("label"))
-        parent = step.select(F.col("node").alias("label"), F.col("label").alias("pl"))
-        jumped = step.join(parent, "label", "left").select(
-            "node", F.least("label", F.coalesce("pl", "label")).alias("label"))
-        new = materialise(jumped, "cc-labels")
-        changed = new.alias("n").join(labels.alias("o"), "node").filter(F.col("n.label") != F.col("o.label"))
-        labels = new
-        if changed.limit(1).count() == 0:
-            return labels
-    raise RuntimeError(f"labels did not settle in {MAX_ROUNDS} rounds")
+from lakeload.operators.components import connected_components
 
 
 def identity_clusters(personas: DataFrame) -> DataFrame:
     """One row per person id number: its cluster (smallest id) and cluster size."""
     rows = personas.select(id_number("id_persona").alias("node"), dni_number("dni").alias("via")).filter(
         F.col("node").isNotNull())
-    labels = connected_components(rows.select("node"), rows.filter(F.col("via").isNotNull()))
+    shared = rows.filter(F.col("via").isNotNull()).distinct()
+    first = shared.groupBy("via").agg(F.min("node").alias("first"))
+    linked = connected_components(shared.join(first, "via").select(F.col("first").alias("a"), F.col("node").alias("b")))
+    labels = rows.select("node").distinct().join(linked, "node", "left").select(
+        "node", F.coalesce("component", "node").alias("label"))
     sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("cluster_size"))
     return labels.join(sizes, "label").select(
         F.col("node").alias("id_persona"), F.col("label").alias("cluster_id"), "cluster_size")

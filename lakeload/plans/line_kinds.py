@@ -18,7 +18,7 @@ from dataclasses import dataclass
 
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import DecisionTreeClassifier
-from pyspark.ml.feature import IndexToString, StringIndexer, VectorAssembler
+from pyspark.ml.feature import IndexToString, StringIndexerModel, VectorAssembler
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -82,7 +82,7 @@ def line_features(lines: DataFrame, feeds: DataFrame, landed_files: DataFrame, c
 
 def _pipeline() -> Pipeline:
     return Pipeline(stages=[
-        StringIndexer(inputCol="kind", outputCol="label", stringOrderType="alphabetAsc").setHandleInvalid("keep"),
+        StringIndexerModel.from_labels(sorted(KINDS), "kind", "label"),  # the same numbers whichever kinds occur
         VectorAssembler(inputCols=list(FEATURES), outputCol="features"),
         DecisionTreeClassifier(labelCol="label", featuresCol="features", weightCol="weight",
                                maxDepth=8, minInstancesPerNode=1, seed=7),
