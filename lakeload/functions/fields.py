@@ -11,7 +11,7 @@ import re
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Delimiters a feed may use: pipe, comma, semicolon and tab.
+# The usual delimiters, whose patterns are compiled once; any other character works too.
 DELIMITERS = ("|", ",", ";", "\t")
 
 
@@ -29,7 +29,7 @@ def field_pattern(delimiter: str) -> str:
 def split_fields(line: Column, delimiter: Column | str) -> Column:
     """Array of the line's fields; empty fields become NULL.
 
-    ``delimiter`` may be a literal or a column holding one of ``DELIMITERS``.
+    ``delimiter`` is one character, given as a literal or a column.
     """
     if isinstance(delimiter, str):
         raw = F.regexp_extract_all(line, F.lit(field_pattern(delimiter)), 1)
@@ -37,6 +37,8 @@ def split_fields(line: Column, delimiter: Column | str) -> Column:
         raw = F.when(delimiter == DELIMITERS[0], F.regexp_extract_all(line, F.lit(field_pattern(DELIMITERS[0])), 1))
         for d in DELIMITERS[1:]:
             raw = raw.when(delimiter == d, F.regexp_extract_all(line, F.lit(field_pattern(d)), 1))
+        own = F.replace(F.lit(field_pattern("\x00").replace(_quoted("\x00"), "\x00")), F.lit("\x00"), F.concat(F.lit(r"\Q"), delimiter, F.lit(r"\E")))
+        raw = raw.otherwise(F.regexp_extract_all(line, own, 1))
 
     def clean(f: Column) -> Column:
         quoted = f.startswith('"') & f.endswith('"') & (F.length(f) >= 2)

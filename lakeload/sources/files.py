@@ -18,6 +18,8 @@ its split. A file of any size is therefore numbered by as many tasks as it
 has splits. (Gzip files cannot be split and are read by one task each.)
 """
 
+import re
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -33,6 +35,16 @@ def _local_uri_to_path(uri):
     return F.url_decode(F.replace(no_scheme, F.lit("+"), F.lit("%2B")))
 
 
+def resolved_location(spark: SparkSession, location: str) -> str:
+    """A folder as scanned files name it: with its store's scheme and host, or a
+    plain path if it is local, and without a slash at the end."""
+    if not location:
+        return ""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(location)
+    full = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).makeQualified(path).toString()
+    return re.sub(r"^file:(//)?(?=/)", "", full).rstrip("/")
+
+
 def read_lines(spark: SparkSession, paths: list[str], line_sep: str = NEWLINE) -> DataFrame:
     """Lines of the given files: ``(path, line_no, raw)``.
 
@@ -82,7 +94,7 @@ def read_landed(spark: SparkSession, files: DataFrame, root: str = "") -> tuple[
     """Lines and charsets of landed files stored under ``root``.
 
     ``files`` gives ``file_id`` and ``path`` (the landing path, appended to
-    ``root``). Returns ``(lines, charsets)``: ``(file_id, line_no, raw)`` and
+    ``root``, which may be in any store that Spark reads). Returns ``(lines, charsets)``: ``(file_id, line_no, raw)`` and
     ``(file_id, charset, big_endian)``.
 
     Files are first read with a one-byte newline, which is exact for every
@@ -94,7 +106,7 @@ def read_landed(spark: SparkSession, files: DataFrame, root: str = "") -> tuple[
     from lakeload.operators.charsets import detect_charsets
     from lakeload.workspace import materialise
 
-    located = files.select("file_id", F.concat(F.lit(root), F.col("path")).alias("path"))
+    located = files.select("file_id", F.concat(F.lit(resolved_location(spark, root)), F.col("path")).alias("path"))
     by_path = located.collect()
     paths = sorted({r.path for r in by_path})
     by_path = spark.createDataFrame(by_path, "file_id long, path string")
