@@ -187,14 +187,22 @@ def whole_runs(batches: Iterator[pa.RecordBatch], key: str) -> Iterator[pa.Table
 PAIR_SCHEMA = "a long, b long"
 
 
-def near_pairs(shared: DataFrame, sets: DataFrame, labels: DataFrame, like: Similarity, every: bool) -> DataFrame:
+def still_apart(members: DataFrame, labels: DataFrame) -> DataFrame:
+    """The members (signature, doc_id) of signatures whose documents are not yet in
+    one component, with their component as `label` and the signature's `size`."""
+    whole = Window.partitionBy("signature")
+    labelled = members.select("signature", "doc_id").join(labels.withColumnRenamed("node", "doc_id"), "doc_id", "left").select("signature", "doc_id", F.coalesce("component", "doc_id").alias("label"))
+    return labelled.select("*", F.count(F.lit(1)).over(whole).alias("size"), F.min("label").over(whole).alias("lowest"), F.max("label").over(whole).alias("highest")).filter(
+        "lowest < highest").drop("lowest", "highest")
+
+
+def near_pairs(apart: DataFrame, sets: DataFrame, like: Similarity, every: bool) -> DataFrame:
     """Pairs of documents that share a signature, lie in different components and
     may be linked by their sketches: `every` such pair, or only one for each document
-    and part of the signatures, which joins most of a large group's components. Members of a very common signature are dealt
-    to pairs of blocks, so no task holds more than two blocks of sketches."""
-    members = shared.select("signature", "doc_id").join(labels.withColumnRenamed("node", "doc_id"), "doc_id", "left").withColumn("label", F.coalesce("component", "doc_id"))
-    mixed = members.groupBy("signature").agg(F.count(F.lit(1)).alias("size"), F.min("label").alias("lowest"), F.max("label").alias("highest")).filter("size > 2 and lowest < highest")
-    dealt = (members.join(mixed, "signature").withColumn("blocks", F.ceil(F.col("size") / TOGETHER).cast("int"))
+    and part of the signatures, which joins most of a large group's components.
+    Members of a very common signature are dealt to pairs of blocks, so no task holds
+    more than two blocks of sketches."""
+    dealt = (apart.withColumn("blocks", F.ceil(F.col("size") / TOGETHER).cast("int"))
              .withColumn("block", F.expr("cast(pmod(xxhash64(doc_id), blocks) as int)"))
              .withColumn("other", F.explode(F.expr("sequence(0, blocks - 1)")))
              .select("signature", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"), "block", "doc_id", "label")
@@ -258,11 +266,9 @@ def similar_documents(documents: DataFrame, like: Similarity = Similarity()) ->
     copies = sets.filter("n > 0").groupBy("n", "set_id").agg(F.min("doc_id").alias("first"))
     same = sets.select("doc_id", "n", "set_id").join(copies, ["n", "set_id"]).filter("doc_id != first").select(F.col("first").alias("a"), F.col("doc_id").alias("b"))
 
-    by_signature = Window.partitionBy("signature").orderBy("doc_id")
+    whole = Window.partitionBy("signature")
     marked = sets.select("doc_id", F.explode("signatures").alias("signature"))
-    shared = materialise(
-        marked.select("signature", "doc_id", F.first("doc_id").over(by_signature).alias("first"), F.lead("doc_id").over(by_signature).alias("next"))
-        .filter("first != doc_id or next is not null").select("signature", "doc_id", "first"), "shared")
+    shared = materialise(marked.select("signature", "doc_id", F.min("doc_id").over(whole).alias("first"), F.count(F.lit(1)).over(whole).alias("size")).filter("size > 1"), "shared")
 
     # First round: every document against the first one of each of its signatures.
     slim = sets.select("doc_id", "n", "set_id", "sketch")
@@ -283,8 +289,10 @@ def similar_documents(documents: DataFrame, like: Similarity = Similarity()) ->
     links = materialise(linked_pairs(pairs, documents, like).union(same), "links")
 
     # Then what shares a signature and is still apart: one partner each, and at last all that remain.
+    apart = shared.filter("size > 2")  # of two, one was the first
     for every in (False, True):
-        found = linked_pairs(near_pairs(shared, sets, connected_components(links), like, every), documents, like)
+        apart = materialise(still_apart(apart, connected_components(links)), "apart")
+        found = linked_pairs(near_pairs(apart, sets, like, every), documents, like)
         links = materialise(links.union(found), "links")
     components = connected_components(links).withColumnRenamed("node", "doc_id")
     return sets.select("doc_id", F.col("n").alias("n_shingles")).join(components, "doc_id", "left").select(
