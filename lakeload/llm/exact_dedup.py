@@ -17,8 +17,10 @@ from pyspark.sql import functions as F
 
 from lakeload.workspace import materialise, shared_folder
 
-STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
-ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.allowFAllocate": "false",  # else each partition's store reserves megabytes it may never fill
+}
 
 
 def normalised(text: Column) -> Column:
@@ -40,13 +42,15 @@ def update_state(fingerprints: str, state: str, changes: str, schema) -> None:
     spark = SparkSession.active()
     groups = spark.readStream.schema(schema).parquet(fingerprints).groupBy("digest").agg(
         F.min(F.struct("doc_id", "locator")).alias("keeper"), F.count(F.lit(1)).alias("group_size"))
-    before = spark.conf.get(STATE_STORE)
-    spark.conf.set(STATE_STORE, ROCKSDB)
+    before = {key: spark.conf.get(key, None) for key in STATE_SETTINGS}
+    for key, value in STATE_SETTINGS.items():
+        spark.conf.set(key, value)
     try:
         query = (groups.writeStream.outputMode("update").trigger(availableNow=True).option("checkpointLocation", state)
                  .foreachBatch(lambda batch, n: batch.write.mode("overwrite").parquet(f"{changes}/batch={n}")).start())
     finally:
-        spark.conf.set(STATE_STORE, before)
+        for key, value in before.items():
+            spark.conf.unset(key) if value is None else spark.conf.set(key, value)
     query.awaitTermination()
 
 
