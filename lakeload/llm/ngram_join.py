@@ -67,8 +67,8 @@ def shingle_sets(texts: pa.Array, words: int) -> list[np.ndarray]:
 
 
 def parity_sketch(hashes: np.ndarray) -> np.ndarray:
-    """Parities of the elements in each bin; four or more bins for each element, so that it folds to any smaller power of two."""
-    bits = max(256, 1 << int(4 * len(hashes) - 1).bit_length())
+    """Parities of the elements in each bin; one or two bins for each element, a power of two, so that it folds to any smaller one."""
+    bits = max(256, 1 << int(len(hashes) - 1).bit_length())
     bins = (hashes & np.uint64(bits - 1)).astype(np.int64)
     return np.packbits((np.bincount(bins, minlength=bits) & 1).astype(np.uint8), bitorder="little").view(np.uint64)
 
@@ -268,7 +268,9 @@ def similar_documents(documents: DataFrame, like: Similarity = Similarity()) ->
 
     whole = Window.partitionBy("signature")
     marked = sets.select("doc_id", F.explode("signatures").alias("signature"))
-    shared = materialise(marked.select("signature", "doc_id", F.min("doc_id").over(whole).alias("first"), F.count(F.lit(1)).over(whole).alias("size")).filter("size > 1"), "shared")
+    shared = marked.select("signature", "doc_id", F.min("doc_id").over(whole).alias("first"), F.count(F.lit(1)).over(whole).alias("size")).filter("size > 1")
+    # Of equal sets only the first is compared; it is also the first in each signature they share.
+    shared = materialise(shared.join(same.select(F.col("b").alias("doc_id")), "doc_id", "left_anti"), "shared")
 
     # First round: every document against the first one of each of its signatures.
     slim = sets.select("doc_id", "n", "set_id", "sketch")
