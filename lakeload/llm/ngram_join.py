@@ -268,9 +268,11 @@ def similar_documents(documents: DataFrame, like: Similarity = Similarity()) ->
 
     whole = Window.partitionBy("signature")
     marked = sets.select("doc_id", F.explode("signatures").alias("signature"))
-    shared = marked.select("signature", "doc_id", F.min("doc_id").over(whole).alias("first"), F.count(F.lit(1)).over(whole).alias("size")).filter("size > 1")
+    # A signature is renamed after its documents: near copies share hundreds that all have the same ones, and one of those is enough.
+    shared = marked.select(F.bit_xor(F.xxhash64("doc_id")).over(whole).alias("signature"), "doc_id", F.min("doc_id").over(whole).alias("first"), F.count(F.lit(1)).over(whole).alias("size")).filter("size > 1")
     # Of equal sets only the first is compared; it is also the first in each signature they share.
-    shared = materialise(shared.join(same.select(F.col("b").alias("doc_id")), "doc_id", "left_anti"), "shared")
+    shared = shared.join(same.select(F.col("b").alias("doc_id")), "doc_id", "left_anti").groupBy("doc_id", "signature").agg(F.min("first").alias("first"), F.max("size").alias("size"))
+    shared = materialise(shared, "shared")
 
     # First round: every document against the first one of each of its signatures.
     slim = sets.select("doc_id", "n", "set_id", "sketch")
