@@ -112,10 +112,18 @@ def address_moves(spark: SparkSession, lake_dir: str) -> DataFrame:
     return addresses.address_moves(lake_table(spark, lake_dir, "raw_domicilios"))
 
 
-def conformance_failures(spark: SparkSession, lake_dir: str) -> DataFrame:
-    """Raw person values that would not convert; failing rows go to a quarantine copy."""
+def _store(df: DataFrame, label: str, folder: str | None) -> DataFrame:
+    """Write rows to the new ``folder``, or to one in the shared folder, and read them back."""
+    if folder is None:
+        return materialise(df, label)
+    df.write.mode("errorifexists").parquet(folder)
+    return df.sparkSession.read.schema(df.schema).parquet(folder)
+
+
+def conformance_failures(spark: SparkSession, lake_dir: str, quarantine_dir: str | None = None) -> DataFrame:
+    """Raw person values that would not convert; the failing rows are written to ``quarantine_dir``."""
     quarantine, _ = curated.conformance_failures(lake_table(spark, lake_dir, "raw_personas"))
-    kept = materialise(quarantine, "conformance-quarantine")
+    kept = _store(quarantine, "conformance-quarantine", quarantine_dir)
     return kept.groupBy("fecha_proceso", "column_name").agg(
         F.count(F.lit(1)).alias("n_failures"), F.min("failed_value").alias("example"))
 
@@ -131,9 +139,10 @@ def file_line_profile(spark: SparkSession, lake_dir: str) -> DataFrame:
     return lr.file_line_profile(lines, landed)
 
 
-def field_count_mismatch(spark: SparkSession, lake_dir: str) -> DataFrame:
+def field_count_mismatch(spark: SparkSession, lake_dir: str, quarantine_dir: str | None = None) -> DataFrame:
+    """Lines with a field too few or too many; with their bytes they are written to ``quarantine_dir``."""
     lines, feeds, landed, columns = _landing(spark, lake_dir)
-    return lr.field_count_mismatch(lines, feeds, landed, columns).drop("raw")
+    return _store(lr.field_count_mismatch(lines, feeds, landed, columns), "line-quarantine", quarantine_dir).drop("raw")
 
 
 def feed_header_variants(spark: SparkSession, lake_dir: str) -> DataFrame:

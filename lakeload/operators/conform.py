@@ -20,12 +20,13 @@ def conform(df: DataFrame, schema: TableSchema, columns: list[str] | None = None
         raise ValueError(
             f"{len(df.columns)} columns cannot bind to {len(names)} columns of {schema.name}: {names}"
         )
+    places = [f"_{i}" for i in range(len(names))]  # input names may repeat
     out = []
-    for src, dst in zip(df.columns, names):
+    for src, dst in zip(places, names):
         t = schema.type_of(dst)
-        c = F.col(f"`{src}`")
+        c = F.col(src)
         out.append((c.try_cast(t) if safe else c.cast(t)).alias(dst))
-    return df.select(*out)
+    return df.toDF(*places).select(*out)
 
 
 def stamp(df: DataFrame, column: str, date: str) -> DataFrame:

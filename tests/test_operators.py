@@ -10,9 +10,11 @@ from lakeload.functions.fields import field_count, split_fields
 from lakeload.functions.numbers import dni_number, dni_value, id_number
 from lakeload.functions.text import name_key, town_key
 from lakeload.operators.charsets import decode_lines, detect_charsets
+from lakeload.operators.conform import conform
 from lakeload.operators.delta import first_seen, new_rows, resolve_keys
 from lakeload.operators.headers import matched_name
 from lakeload.operators.sequence import renumber
+from lakeload.sources.catalog import TableSchema
 
 COLS = "id_persona string, nombre string, dni string"
 
@@ -181,3 +183,10 @@ def test_read_lines_keeps_bytes_and_numbers_lines(spark, tmp_path):
     assert len(got) == 7
     w = {r.line_no: bytes(r.raw) for r in read_lines(spark, [str(wide)], NEWLINE_UTF16LE).collect()}
     assert w == {1: "id|n".encode("utf-16-le"), 2: "1|Muñoz".encode("utf-16-le")}
+
+
+def test_repeated_input_names_bind_by_position(spark):
+    schema = TableSchema("t", (("a", "int"), ("b", "string"), ("day", "string")), ("day",))
+    out = conform(spark.sql("SELECT '1' AS x, 2 AS x, '20240101' AS `odd.name`"), schema)
+    assert out.dtypes == [("a", "int"), ("b", "string"), ("day", "string")]
+    assert [tuple(r) for r in out.collect()] == [(1, "2", "20240101")]
