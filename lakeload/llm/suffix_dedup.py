@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from lakeload.llm.encoding import text_slices
 from lakeload.llm.words import Words, grams, hash_words, mix
+from lakeload.operators.frequent_keys import join_key_facts
 from lakeload.workspace import materialise
 
 GRAM = 16  # words at the start of a suffix that neighbours must share
@@ -73,12 +74,11 @@ def sparse_suffixes(documents: DataFrame, words: int) -> DataFrame:
                 doc = np.searchsorted(found.bounds, places, side="right") - 1
                 yield pa.RecordBatch.from_arrays([pa.array(hashes.view(np.int64)), part["doc_id"].take(pa.array(doc)), pa.array(places - found.bounds[doc], pa.int64())], ["gram", "doc_id", "place"])
 
-    every = Window.partitionBy("gram").orderBy("doc_id", "place")
-    whole = every.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    picked = documents.select("doc_id", "text").mapInArrow(pick, "gram long, doc_id long, place long")
-    shared = (picked.select("*", F.lag("doc_id").over(every).alias("before"), F.first("doc_id").over(whole).alias("low"), F.last("doc_id").over(whole).alias("high"))
-              .filter("low < high and (before is null or before < doc_id)"))
-    wanted = shared.groupBy("doc_id").agg(F.collect_list(F.struct("place", "gram")).alias("wanted"))  # bounded by the document's length
+    picked = materialise(documents.select("doc_id", "text").mapInArrow(pick, "gram long, doc_id long, place long"), "minimisers")
+    grams_of_many = picked.groupBy("gram").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high"), F.count(F.lit(1)).alias("size"))
+    shared = join_key_facts(picked, materialise(grams_of_many.filter("low < high").select("gram", "size"), "grams"), "gram")
+    firsts = shared.repartition("doc_id").groupBy("doc_id", "gram").agg(F.min("place").alias("place"))
+    wanted = firsts.groupBy("doc_id").agg(F.collect_list(F.struct("place", "gram")).alias("wanted"))  # bounded by the document's length
 
     def lay_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -159,9 +159,10 @@ def repeated_passages(documents: DataFrame, words: int = 50) -> DataFrame:
     found = materialise(compare_neighbours(suffixes.repartitionByRange(*order).sortWithinPartitions(*order), words), "matches")
     # Neighbours that lie in different partitions: a few rows from the edges of each.
     edges = found.filter("right is null").coalesce(1).sortWithinPartitions(*order)
-    matches = found.filter("right is not null").unionByName(compare_neighbours(edges, words).filter("right is not null")).select("gram", "doc_id", "place", "left", "right")
-    first = matches.groupBy("gram").agg(F.min("doc_id").alias("first_doc_id"))
-    spans = matches.join(first, "gram").select("doc_id", "first_doc_id", (F.col("place") - F.col("left")).alias("low"), (F.col("place") + F.col("right")).alias("high"))
+    across = materialise(compare_neighbours(edges, words).filter("right is not null"), "matches")
+    matches = found.filter("right is not null").unionByName(across).select("gram", "doc_id", "place", "left", "right")
+    first = materialise(matches.groupBy("gram").agg(F.min("doc_id").alias("first_doc_id"), F.count(F.lit(1)).alias("size")), "first")
+    spans = join_key_facts(matches, first, "gram").select("doc_id", "first_doc_id", (F.col("place") - F.col("left")).alias("low"), (F.col("place") + F.col("right")).alias("high"))
     # Overlapping stretches become one.
     own = Window.partitionBy("doc_id", "first_doc_id").orderBy("low", "high")
     reached = F.max("high").over(own.rowsBetween(Window.unboundedPreceding, -1))
