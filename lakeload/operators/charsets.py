@@ -28,22 +28,25 @@ def detect_charsets(lines: DataFrame, files: DataFrame | None = None, key: str =
     given, lists every file (``key`` column) so that files without lines are
     reported too (as US-ASCII).
     """
+    # Only booleans are aggregated: bytes would make Spark sort all lines first.
+    first_line = F.col("line_no") == 1
     per_file = lines.groupBy(key).agg(
-        F.min_by(F.substring("raw", 1, 2), "line_no").alias("head"),
+        F.bool_or(first_line & starts_with_bytes(F.col("raw"), BOM_UTF16LE)).alias("little"),
+        F.bool_or(first_line & starts_with_bytes(F.col("raw"), BOM_UTF16BE)).alias("big"),
         F.bool_and(is_ascii(F.col("raw"))).alias("ascii"),
         F.bool_and(F.is_valid_utf8("raw")).alias("utf8"),
     )
     if files is not None:
         per_file = files.select(key).distinct().join(per_file, key, "left")
     charset = (
-        F.when(F.col("head").isin(BOM_UTF16LE, BOM_UTF16BE), F.lit(UTF16))
+        F.when(F.col("little") | F.col("big"), F.lit(UTF16))
         .when(F.coalesce(F.col("ascii"), F.lit(True)), F.lit(ASCII))
         .when(F.col("utf8"), F.lit(UTF8))
         .otherwise(F.lit(LATIN1))
     )
     return per_file.select(
         key, charset.alias("charset"),
-        F.coalesce(F.col("head") == F.lit(BOM_UTF16BE), F.lit(False)).alias("big_endian"),
+        F.coalesce("big", F.lit(False)).alias("big_endian"),
     )
 
 

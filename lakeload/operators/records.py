@@ -31,13 +31,18 @@ def first_nonempty_lines(lines: DataFrame, key: str = "file_id") -> DataFrame:
     )
 
 
+def first_nonempty_numbers(lines: DataFrame, key: str = "file_id") -> DataFrame:
+    """``(key, first_line_no)`` of the same lines, without carrying their text."""
+    return lines.filter(~F.col("is_empty")).groupBy(key).agg(F.min("line_no").alias("first_line_no"))
+
+
 def data_lines(lines: DataFrame, files: DataFrame, key: str = "file_id") -> DataFrame:
     """Non-empty lines that carry records, with the file's ``delimiter``.
 
     ``lines`` comes from ``clean_lines``; ``files`` gives ``key``,
     ``delimiter`` and ``has_header`` per file.
     """
-    firsts = first_nonempty_lines(lines, key).select(key, "first_line_no")
+    firsts = first_nonempty_numbers(lines, key)
     df = lines.filter(~F.col("is_empty")).join(files, key).join(firsts, key, "left")
     is_header = F.col("has_header") & (F.col("line_no") == F.col("first_line_no"))
     return df.filter(~is_header)

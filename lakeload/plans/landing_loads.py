@@ -11,12 +11,13 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lakeload.functions.dates import validate_process_dates
 from lakeload.operators.charsets import decode_lines
 from lakeload.operators.records import clean_lines
 from lakeload.operators.validation import validate_deliveries
 from lakeload.plans.loads import LoadResult, load_files
-from lakeload.sources.files import read_landed
-from lakeload.sources.landing import deliveries, latest_deliveries
+from lakeload.sources.files import read_landed, resolved_location
+from lakeload.sources.landing import DATE_TOKEN, deliveries, latest_deliveries
 from lakeload.workspace import materialise
 
 
@@ -72,6 +73,28 @@ def load_landed(spark: SparkSession, root: str, feeds: DataFrame, landed_files:
     return LandedLoad(result=result, verdicts=verdicts)
 
 
+def load_dated_files(spark: SparkSession, template: str, dates: list[str], table: str, delimiter: str = "|",
+                     has_header: bool = False, keys: str | list[str] | None = None,
+                     null_sentinel: str | None = None) -> LoadResult:
+    """Load one file for each process date into ``table``, without any landing tables.
+
+    ``template`` is a file's location in any store that Spark reads, with
+    ``YYYYMMDD`` where the date stands; a name ending in ``.gz`` is
+    decompressed. Dates load in the given order, which with ``keys`` decides
+    the date that first receives a key. A missing file stops the load before
+    anything is written.
+    """
+    dates = validate_process_dates(dates)
+    if DATE_TOKEN not in template:
+        raise ValueError(f"{template!r} has no {DATE_TOKEN} for the process date")
+    location = resolved_location(spark, template)
+    files = spark.createDataFrame(
+        [(i, location.replace(DATE_TOKEN, d), d, delimiter, has_header) for i, d in enumerate(dates)],
+        "file_id long, path string, process_date string, delimiter string, has_header boolean")
+    lines, charsets = read_landed(spark, files)
+    return load_files(spark, lines, files, table, dates, keys, null_sentinel, charsets)
+
+
 def repair_then_load(spark: SparkSession, root: str, feeds: DataFrame, landed_files: DataFrame,
                      columns: DataFrame, entity: str, table: str, out_dir: str) -> LandedLoad:
     """Repair the headers of an entity's files into ``out_dir``, then load them in full.

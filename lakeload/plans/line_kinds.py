@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from lakeload.functions.fields import field_count
 from lakeload.operators.headers import WORD
-from lakeload.operators.records import clean_lines, first_nonempty_lines
+from lakeload.operators.records import clean_lines, first_nonempty_numbers
 from lakeload.operators.charsets import decode_lines, detect_charsets
 from lakeload.sources.catalog import data_column_counts, header_names
 from lakeload.sources.landing import deliveries
@@ -52,7 +52,7 @@ def line_features(lines: DataFrame, feeds: DataFrame, landed_files: DataFrame, c
     meta = dl.join(F.broadcast(names), "target_table", "left").join(F.broadcast(counts), "target_table", "left")
     meta = meta.select("file_id", "delimiter", "has_header", "names", "n_data_columns")
     cleaned = clean_lines(decode_lines(lines, detect_charsets(lines, landed_files)))
-    firsts = first_nonempty_lines(cleaned).select("file_id", "first_line_no")
+    firsts = first_nonempty_numbers(cleaned)
     df = cleaned.join(meta, "file_id", "left").join(firsts, "file_id", "left")
     line = F.col("line")
     upper = F.upper(line)

@@ -7,10 +7,10 @@ deliveries (``invalid_date``, ``column_count``; a delivery is read as it
 lands, so ``overwritten`` does not apply), reads their lines from the lines
 store and appends their records to the target table.
 
-* Progress lives in the query's checkpoint (in the shared folder); the sink
-  records each committed micro-batch id in a small ledger table written in
-  the same folder, so a batch replayed after a crash is skipped, never
-  written twice.
+* Progress lives in the query's checkpoint (in the shared folder). A small
+  ledger beside it notes each micro-batch before and after its insert, so a
+  batch replayed after a crash is neither written twice nor lost
+  (``append_once``).
 * For incremental loads the set of seen keys is the target table itself,
   which outlives restarts. Inside a micro-batch deliveries are ordered by
   arrival ``(landed_at, file_id)``, so the first delivery bringing a key wins
@@ -19,6 +19,7 @@ store and appends their records to the target table.
   checkpoint; late deliveries simply update their process date's row.
 """
 
+import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -32,6 +33,7 @@ from lakeload.operators.records import clean_lines, read_records
 from lakeload.operators.validation import validate_deliveries
 from lakeload.sources.catalog import table_schema
 from lakeload.sources.landing import deliveries
+from lakeload.workspace import shared_folder
 
 NOTICE_SCHEMA = T.StructType([
     T.StructField("file_id", T.LongType()),
@@ -40,6 +42,10 @@ NOTICE_SCHEMA = T.StructType([
     T.StructField("landed_at", T.TimestampType()),
 ])
 ARRIVAL = "__arrival"
+LEDGER = {
+    "planned": "batch_id long, path string, process_date string, rows_before long, rows_added long",
+    "batches": "batch_id long, rows_inserted long",
+}
 
 
 @dataclass
@@ -48,7 +54,7 @@ class StreamLoad:
 
     arrivals_dir: str      # folder the arrival notices are dropped into
     checkpoint_dir: str    # streaming checkpoint (progress and state)
-    ledger_dir: str        # committed micro-batch ids, and rejected deliveries
+    ledger_dir: str        # planned and committed micro-batches, and rejected deliveries
 
 
 def read_arrivals(spark: SparkSession, arrivals_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -59,16 +65,48 @@ def read_arrivals(spark: SparkSession, arrivals_dir: str, max_files_per_trigger:
     return reader.parquet(arrivals_dir)
 
 
-def _committed(spark: SparkSession, ledger_dir: str) -> set[int]:
-    path = spark._jvm.org.apache.hadoop.fs.Path(f"{ledger_dir}/batches")
+def _ledger(spark: SparkSession, load: StreamLoad, name: str, batch_id: int) -> DataFrame | None:
+    """What the ledger's table ``name`` says of one micro-batch; None before its first entry."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(f"{load.ledger_dir}/{name}")
     if not path.getFileSystem(spark._jsc.hadoopConfiguration()).exists(path):
-        return set()
-    return {r[0] for r in spark.read.parquet(f"{ledger_dir}/batches").select("batch_id").collect()}
+        return None
+    return spark.read.schema(LEDGER[name]).parquet(f"{load.ledger_dir}/{name}").filter(F.col("batch_id") == batch_id)
 
 
-def _record(spark: SparkSession, ledger_dir: str, batch_id: int, n_rows: int) -> None:
-    spark.createDataFrame([(batch_id, n_rows)], "batch_id long, rows_inserted long").write.mode(
-        "append").parquet(f"{ledger_dir}/batches")
+def _record(spark: SparkSession, load: StreamLoad, name: str, rows: list[tuple]) -> None:
+    # One file for each entry, so that an entry is there as a whole or not at all.
+    spark.createDataFrame(rows, LEDGER[name]).coalesce(1).write.mode("append").parquet(f"{load.ledger_dir}/{name}")
+
+
+def _rows_per_date(df: DataFrame, date_col: str) -> dict[str, int]:
+    return {r[0]: r[1] for r in df.groupBy(date_col).count().collect()}
+
+
+def append_once(spark: SparkSession, load: StreamLoad, batch_id: int, table: str, date_col: str, rows) -> None:
+    """Append a micro-batch to ``table`` exactly once, however often it is replayed.
+
+    ``rows()`` gives the rows. They are stored first, then the ledger notes
+    where they lie and how many rows their dates held before. A replay finds
+    that note: if the dates have grown by the batch, an earlier attempt wrote
+    it. No other writer may add to these dates while a batch runs.
+    """
+    noted = _ledger(spark, load, "planned", batch_id)
+    plan = noted.collect() if noted is not None else []
+    if not plan:
+        path = f"{shared_folder(spark)}/lakeload/stream-batch-{uuid.uuid4().hex}"
+        rows().write.parquet(path)
+        added = _rows_per_date(spark.read.schema(spark.table(table).schema).parquet(path), date_col)
+        before = _rows_per_date(spark.table(table).filter(F.col(date_col).isin(list(added))), date_col)
+        _record(spark, load, "planned", [(batch_id, path, d, before.get(d, 0), n) for d, n in added.items()] or [(batch_id, path, None, 0, 0)])
+        plan = _ledger(spark, load, "planned", batch_id).collect()
+    plan = [r for r in plan if r.rows_added]
+    now = _rows_per_date(spark.table(table).filter(F.col(date_col).isin([r.process_date for r in plan])), date_col)
+    if all(now.get(r.process_date, 0) == r.rows_before for r in plan):
+        if plan:
+            spark.read.schema(spark.table(table).schema).parquet(plan[0].path).write.insertInto(table)
+    elif any(now.get(r.process_date, 0) != r.rows_before + r.rows_added for r in plan):
+        raise RuntimeError(f"{table} changed while micro-batch {batch_id} was being written: compare it with {plan[0].path}")
+    _record(spark, load, "batches", [(batch_id, sum(r.rows_added for r in plan))])
 
 
 def batch_records(notices: DataFrame, feeds: DataFrame, lines: DataFrame, columns: DataFrame,
@@ -105,20 +143,20 @@ def start_file_load(spark: SparkSession, load: StreamLoad, feeds: DataFrame, lin
     data_cols = schema.data_columns
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        if batch_id in _committed(spark, load.ledger_dir):
+        done = _ledger(spark, load, "batches", batch_id)
+        if done is not None and not done.isEmpty():
             return
-        recs, verdicts = batch_records(batch, feeds, lines, columns, entity, table)
-        verdicts.filter("status = 'rejected'").withColumn("batch_id", F.lit(batch_id)).write.mode(
-            "append").parquet(f"{load.ledger_dir}/rejected")
-        out = recs.select(*data_cols, F.col("process_date").alias(date_col), ARRIVAL)
-        if keys is not None:
-            out = first_seen(out, spark.table(table), keys, ARRIVAL)
-        out = out.drop(ARRIVAL).select(*schema.names)
-        from pyspark.sql import Observation
-
-        obs = Observation()
-        out.observe(obs, F.count(F.lit(1)).alias("n")).write.insertInto(table)
-        _record(spark, load.ledger_dir, batch_id, int(obs.get["n"]))
+
+        def rows() -> DataFrame:
+            recs, verdicts = batch_records(batch, feeds, lines, columns, entity, table)
+            verdicts.filter("status = 'rejected'").withColumn("batch_id", F.lit(batch_id)).write.mode(
+                "append").parquet(f"{load.ledger_dir}/rejected")
+            out = recs.select(*data_cols, F.col("process_date").alias(date_col), ARRIVAL)
+            if keys is not None:
+                out = first_seen(out, spark.table(table), keys, ARRIVAL)
+            return out.select(*schema.names)
+
+        append_once(spark, load, batch_id, table, date_col, rows)
 
     writer = (
         read_arrivals(spark, load.arrivals_dir, max_files_per_trigger)
@@ -141,14 +179,14 @@ def delivery_stats(lines: DataFrame, landed: DataFrame) -> DataFrame:
 
 
 def start_arrival_stats(spark: SparkSession, load: StreamLoad, feeds: DataFrame, stats: DataFrame,
-                        output_dir: str, available_now: bool = True):
+                        output_dir: str, available_now: bool = True, max_files_per_trigger: int | None = None):
     """Running per-process-date arrival statistics, rewritten after each batch.
 
     ``stats`` gives ``(file_id, n_lines)`` per delivery (``delivery_stats``);
     it is joined to the stream as a static table. The aggregation's state is
     kept in the checkpoint, so a restart neither loses nor double counts.
     """
-    d = deliveries(feeds, read_arrivals(spark, load.arrivals_dir)).filter("date_ok")
+    d = deliveries(feeds, read_arrivals(spark, load.arrivals_dir, max_files_per_trigger)).filter("date_ok")
     lag = F.datediff(F.to_date("landed_at"), F.to_date("process_date", "yyyyMMdd"))
     agg = d.join(stats, "file_id", "left").groupBy("process_date").agg(
         F.count(F.lit(1)).alias("n_files"),
