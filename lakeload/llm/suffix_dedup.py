@@ -144,10 +144,36 @@ def compare_neighbours(suffixes: DataFrame, words: int) -> DataFrame:
 NAMES = ["gram", "doc_id", "place", "left", "right", "after", "before"]
 
 
+def runs_inside(documents: DataFrame, spans: DataFrame, words: int) -> DataFrame:
+    """Every run of `words` words that lies in one of the `spans` (doc_id, low, high): its hash, doc_id and place."""
+    wanted = spans.groupBy("doc_id").agg(F.collect_set(F.struct("low", "high")).alias("wanted"))  # bounded by the document's length
+
+    def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in text_slices(batch):
+                found = hash_words(part["text"])
+                lists = part["wanted"]
+                picks = lists.flatten()
+                doc = np.repeat(np.arange(part.num_rows), lists.value_lengths().to_numpy())
+                start, end = found.bounds[doc], found.bounds[doc + 1]
+                low = np.clip(start + picks.field("low").to_numpy(), start, end)
+                high = np.maximum(np.minimum(start + picks.field("high").to_numpy(), end) - words + 1, low)
+                depth = np.zeros(len(found.hashes) + 1, np.int64)
+                np.add.at(depth, low, 1)
+                np.add.at(depth, high, -1)
+                places = np.flatnonzero(np.cumsum(depth))
+                owner = np.searchsorted(found.bounds, places, side="right") - 1
+                runs = grams(found.hashes, words)[places].view(np.int64)
+                yield pa.RecordBatch.from_arrays([pa.array(runs), part["doc_id"].take(pa.array(owner)), pa.array(places - found.bounds[owner], pa.int64())], ["run", "doc_id", "place"])
+
+    return documents.select("doc_id", "text").join(wanted, "doc_id").mapInArrow(hashed, "run long, doc_id long, place long")
+
+
 def repeated_passages(documents: DataFrame, words: int = 50) -> DataFrame:
     """Passages of `words` or more words that documents share: one row for each
     stretch of a document, with doc_id, first_word, n_words and first_doc_id, the
-    smallest document that has it. In that document itself the two ids are equal.
+    smallest document that has every run of `words` words in it. In that document
+    itself the two ids are equal. Stretches with different first documents may overlap.
 
     Words are compared with A-Z lower-cased. Texts with fewer words, null or empty
     ones among them, have no passages. Repeats within one document do not count,
@@ -160,15 +186,16 @@ def repeated_passages(documents: DataFrame, words: int = 50) -> DataFrame:
     # Neighbours that lie in different partitions: a few rows from the edges of each.
     edges = found.filter("right is null").coalesce(1).sortWithinPartitions(*order)
     across = materialise(compare_neighbours(edges, words).filter("right is not null"), "matches")
-    matches = found.filter("right is not null").unionByName(across).select("gram", "doc_id", "place", "left", "right")
-    first = materialise(matches.groupBy("gram").agg(F.min("doc_id").alias("first_doc_id"), F.count(F.lit(1)).alias("size")), "first")
-    spans = join_key_facts(matches, first, "gram").select("doc_id", "first_doc_id", (F.col("place") - F.col("left")).alias("low"), (F.col("place") + F.col("right")).alias("high"))
-    # Overlapping stretches become one.
-    own = Window.partitionBy("doc_id", "first_doc_id").orderBy("low", "high")
-    reached = F.max("high").over(own.rowsBetween(Window.unboundedPreceding, -1))
-    parted = spans.withColumn("new", F.when(reached >= F.col("low"), 0).otherwise(1)).withColumn("stretch", F.sum("new").over(own))
-    return parted.groupBy("doc_id", "first_doc_id", "stretch").agg(F.min("low").alias("first_word"), F.max("high").alias("end")).select(
-        "doc_id", "first_word", (F.col("end") - F.col("first_word")).alias("n_words"), "first_doc_id")
+    matches = found.filter("right is not null").unionByName(across)
+    spans = matches.select("doc_id", (F.col("place") - F.col("left")).alias("low"), (F.col("place") + F.col("right")).alias("high"))
+    runs = materialise(runs_inside(documents, spans, words), "runs")
+    owners = runs.groupBy("run").agg(F.min("doc_id").alias("first_doc_id"), F.max("doc_id").alias("last"), F.count(F.lit(1)).alias("size"))
+    shared = join_key_facts(runs, materialise(owners.filter("first_doc_id < last").drop("last"), "owners"), "run")
+    # Runs that start at one word after another become one stretch.
+    own = Window.partitionBy("doc_id", "first_doc_id").orderBy("place")
+    parted = shared.withColumn("stretch", F.col("place") - F.dense_rank().over(own))
+    return parted.groupBy("doc_id", "first_doc_id", "stretch").agg(F.min("place").alias("first_word"), F.max("place").alias("last")).select(
+        "doc_id", "first_word", (F.col("last") - F.col("first_word") + words).alias("n_words"), "first_doc_id")
 
 
 def cut_repeats(documents: DataFrame, passages: DataFrame) -> DataFrame:

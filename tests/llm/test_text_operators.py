@@ -98,6 +98,32 @@ def test_repeated_passages_cover_all_shared_runs(docs, rows):
     assert set(left) == {w for ws in texts.values() for w in ws} and len(left) < sum(map(len, texts.values()))
 
 
+def made_up(*sizes):
+    """Lists of words that occur nowhere else."""
+    rnd = random.Random(8)
+    return [[f"w{rnd.getrandbits(40):x}" for _ in range(n)] for n in sizes]
+
+
+def check_passages(spark, texts):
+    """Passages and cuts of made-up documents, numbered from 1, against every run of 50 words."""
+    docs = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts, 1)], "doc_id long, text string").repartition(3)
+    owners = {}
+    for d, w in enumerate(texts, 1):
+        for i in range(len(w) - 49):
+            owners.setdefault(tuple(w[i : i + 50]), set()).add(d)
+    want = {(d, i, min(o)) for d, w in enumerate(texts, 1) for i in range(len(w) - 49) if len(o := owners[tuple(w[i : i + 50])]) > 1}
+    found = repeated_passages(docs)
+    assert {(s.doc_id, i, s.first_doc_id) for s in found.collect() for i in range(s.first_word, s.first_word + s.n_words - 49)} == want
+    cut = {r.doc_id: words_of(r.text) for r in cut_repeats(docs, found).collect()}
+    gone = {(d, i + k) for d, i, first in want if first != d for k in range(50)}
+    assert cut == {d: [x for i, x in enumerate(w) if (d, i) not in gone] for d, w in enumerate(texts, 1)}
+
+
+def test_passages_are_kept_by_a_document_that_has_them(spark):
+    p, q, a, b, line, *ends = made_up(60, 45, 60, 60, 20, *[30] * 7)
+    check_passages(spark, [p + ends[0], p + q + ends[1], p + q + ends[2], a + line + ends[3], a + line + ends[4], b + line + ends[5], b + line + ends[6]])
+
+
 def test_empty_tables(docs):
     none = docs.limit(0)
     assert similar_documents(none).count() == exact_duplicates(none).count() == repeated_passages(none).count() == 0
