@@ -4,6 +4,9 @@ Suffixes are kept only where they start with a minimiser, the least word-gram
 hash of some window, so equal passages keep equal suffixes. Suffixes whose first
 gram occurs in several documents are sorted by their words; each is compared with
 its neighbours in that order, and the match is extended to the right and left.
+Where a gram has more suffixes than are compared, all the words around it may match.
+In the stretches found so, each run of words is looked up among all others by its
+hash, which tells whether documents share it, and which is the first.
 """
 
 from __future__ import annotations
@@ -21,7 +24,7 @@ from lakeload.operators.frequent_keys import join_key_facts
 from lakeload.workspace import materialise
 
 GRAM = 16  # words at the start of a suffix that neighbours must share
-NEIGHBOURS = 8
+NEIGHBOURS = 8  # a gram with more other suffixes is not compared by neighbours
 NONE = np.uint64(2**64 - 1)
 
 
@@ -61,10 +64,10 @@ def contexts(found: Words, ids: np.ndarray, at: np.ndarray, low: np.ndarray, hig
     return np.where(inside, words, strange)
 
 
-def sparse_suffixes(documents: DataFrame, words: int) -> DataFrame:
-    """Suffixes whose first gram other documents have too: gram, doc_id, place and
-    the words after (from place on) and before it, as big-endian hashes that sort
-    like the words. A gram's first place in a document stands for its others."""
+def shared_grams(documents: DataFrame, words: int) -> DataFrame:
+    """Minimisers that other documents have too: gram, doc_id, place and whether
+    the gram is `frequent`, with more places than neighbours are compared. A gram's
+    first place in a document stands for its others."""
 
     def pick(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -76,9 +79,15 @@ def sparse_suffixes(documents: DataFrame, words: int) -> DataFrame:
 
     picked = materialise(documents.select("doc_id", "text").mapInArrow(pick, "gram long, doc_id long, place long"), "minimisers")
     grams_of_many = picked.groupBy("gram").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high"), F.count(F.lit(1)).alias("size"))
-    shared = join_key_facts(picked, materialise(grams_of_many.filter("low < high").select("gram", "size"), "grams"), "gram")
-    firsts = shared.repartition("doc_id").groupBy("doc_id", "gram").agg(F.min("place").alias("place"))
-    wanted = firsts.groupBy("doc_id").agg(F.collect_list(F.struct("place", "gram")).alias("wanted"))  # bounded by the document's length
+    facts = grams_of_many.filter("low < high").select("gram", "size", (F.col("size") > NEIGHBOURS + 1).alias("frequent"))
+    shared = join_key_facts(picked, materialise(facts, "grams"), "gram")
+    return shared.repartition("doc_id").groupBy("doc_id", "gram", "frequent").agg(F.min("place").alias("place"))
+
+
+def sparse_suffixes(documents: DataFrame, places: DataFrame, words: int) -> DataFrame:
+    """The suffixes at the `places` (gram, doc_id, place) with the words after (from
+    place on) and before it, as big-endian hashes that sort like the words."""
+    wanted = places.groupBy("doc_id").agg(F.collect_list(F.struct("place", "gram")).alias("wanted"))  # bounded by the document's length
 
     def lay_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -105,43 +114,27 @@ def common_start(x: np.ndarray, y: np.ndarray) -> np.ndarray:
     return np.where(same.all(axis=1), x.shape[1], same.argmin(axis=1))
 
 
-MATCHES = "gram long, doc_id long, place long, left int, right int, after binary, before binary"
-
-
 def compare_neighbours(suffixes: DataFrame, words: int) -> DataFrame:
-    """Rows of sorted `suffixes` that match a neighbour of another document in
-    `words` or more words, with the extent of the longest match. The first and last
-    rows of each partition are returned too, with their words and no extent."""
+    """For rows of sorted `suffixes` that match neighbours of other documents in
+    `words` or more words: doc_id and the words from low to high that the matches reach."""
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held, first = None, True
+        held = None
         for batch in batches:
             table = batch if held is None else pa.Table.from_batches([held, batch]).combine_chunks().to_batches()[0]
-            n, old = table.num_rows, 0 if held is None else held.num_rows
-            docs = table["doc_id"].to_numpy()
+            n = table.num_rows
+            docs, places = table["doc_id"].to_numpy(), table["place"].to_numpy()
             after, before = (np.frombuffer(b"".join(table[c].to_pylist()), ">u4").reshape(n, -1) for c in ("after", "before"))
-            left, right = np.zeros(n, np.int32), np.zeros(n, np.int32)
+            left, right = np.zeros(n, np.int64), np.zeros(n, np.int64)
             for apart in range(1, min(NEIGHBOURS, n - 1) + 1):
                 r, l = common_start(after[apart:], after[:-apart]), common_start(before[apart:], before[:-apart])
                 long = (r >= GRAM) & (r + l >= words) & (docs[apart:] != docs[:-apart])
                 for rows in (slice(apart, None), slice(None, n - apart)):
-                    better = long & (r + l > left[rows] + right[rows])
-                    left[rows][better], right[rows][better] = l[better], r[better]
-            good = pa.array(right > 0)
-            nothing = pa.nulls(n, pa.binary())
-            keys = [table["gram"], table["doc_id"], table["place"]]
-            yield pa.RecordBatch.from_arrays([*keys, pa.array(left), pa.array(right), nothing, nothing], NAMES).filter(good)
-            edges = pa.RecordBatch.from_arrays([*keys, pa.nulls(n, pa.int32()), pa.nulls(n, pa.int32()), table["after"], table["before"]], NAMES)
-            if first:
-                yield edges.slice(0, NEIGHBOURS)
-            held, first = table.slice(max(0, n - NEIGHBOURS)), False
-        if held is not None:
-            yield edges.slice(max(0, edges.num_rows - NEIGHBOURS))
-
-    return suffixes.select("gram", "doc_id", "place", "after", "before").mapInArrow(compare, MATCHES)
-
+                    left[rows], right[rows] = np.maximum(left[rows], l * long), np.maximum(right[rows], r * long)
+            yield pa.RecordBatch.from_arrays([table["doc_id"], pa.array(places - left), pa.array(places + right)], ["doc_id", "low", "high"]).filter(pa.array(right > 0))
+            held = table.slice(max(0, n - NEIGHBOURS))
 
-NAMES = ["gram", "doc_id", "place", "left", "right", "after", "before"]
+    return suffixes.select("doc_id", "place", "after", "before").mapInArrow(compare, "doc_id long, low long, high long")
 
 
 def runs_inside(documents: DataFrame, spans: DataFrame, words: int) -> DataFrame:
@@ -180,14 +173,10 @@ def repeated_passages(documents: DataFrame, words: int = 50) -> DataFrame:
     and neither do rows repeated with their doc_id. Other columns are left out; an
     empty table gives an empty result.
     """
-    suffixes = materialise(sparse_suffixes(documents, words), "suffixes")
-    order = ["gram", "after", "doc_id"]
-    found = materialise(compare_neighbours(suffixes.repartitionByRange(*order).sortWithinPartitions(*order), words), "matches")
-    # Neighbours that lie in different partitions: a few rows from the edges of each.
-    edges = found.filter("right is null").coalesce(1).sortWithinPartitions(*order)
-    across = materialise(compare_neighbours(edges, words).filter("right is not null"), "matches")
-    matches = found.filter("right is not null").unionByName(across)
-    spans = matches.select("doc_id", (F.col("place") - F.col("left")).alias("low"), (F.col("place") + F.col("right")).alias("high"))
+    places = materialise(shared_grams(documents, words), "places")
+    suffixes = sparse_suffixes(documents, places.filter("not frequent"), words).repartition("gram").sortWithinPartitions("gram", "after")
+    around = places.filter("frequent").select("doc_id", (F.col("place") - (words - GRAM)).alias("low"), (F.col("place") + words).alias("high"))
+    spans = compare_neighbours(suffixes, words).unionByName(around)
     runs = materialise(runs_inside(documents, spans, words), "runs")
     owners = runs.groupBy("run").agg(F.min("doc_id").alias("first_doc_id"), F.max("doc_id").alias("last"), F.count(F.lit(1)).alias("size"))
     shared = join_key_facts(runs, materialise(owners.filter("first_doc_id < last").drop("last"), "owners"), "run")

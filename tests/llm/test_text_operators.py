@@ -124,6 +124,12 @@ def test_passages_are_kept_by_a_document_that_has_them(spark):
     check_passages(spark, [p + ends[0], p + q + ends[1], p + q + ends[2], a + line + ends[3], a + line + ends[4], b + line + ends[5], b + line + ends[6]])
 
 
+def test_passages_are_found_around_a_line_of_many_documents(spark):
+    line, *rest = made_up(40, *[12] * 450)
+    starts = [*rest[:30], *rest[:30], *rest[30:210]]  # thirty pairs share the words before the line
+    check_passages(spark, [start + line + end for start, end in zip(starts, rest[210:], strict=True)])
+
+
 def test_empty_tables(docs):
     none = docs.limit(0)
     assert similar_documents(none).count() == exact_duplicates(none).count() == repeated_passages(none).count() == 0
