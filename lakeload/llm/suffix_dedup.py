@@ -50,7 +50,6 @@ def minimisers(found: Words, window: int) -> tuple[np.ndarray, np.ndarray]:
     padded = np.concatenate([np.full(window - 1, NONE), hashes, np.full(window - 1, NONE)])
     least = sliding(padded, window, np.minimum, NONE)
     chosen = (sliding(least, window, np.maximum, np.uint64(0)) == hashes) & (hashes != NONE)
-    chosen[1:] &= hashes[1:] != hashes[:-1]  # one word over and over: its first gram stands for all
     places = np.flatnonzero(chosen)
     return places, hashes[places]
 
@@ -65,9 +64,8 @@ def contexts(found: Words, ids: np.ndarray, at: np.ndarray, low: np.ndarray, hig
 
 
 def shared_grams(documents: DataFrame, words: int) -> DataFrame:
-    """Minimisers that other documents have too: gram, doc_id, place and whether
-    the gram is `frequent`, with more places than neighbours are compared. A gram's
-    first place in a document stands for its others."""
+    """Every place of the minimisers that other documents have too: gram, doc_id, place
+    and whether the gram is `frequent`, with more places than neighbours are compared."""
 
     def pick(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -80,8 +78,7 @@ def shared_grams(documents: DataFrame, words: int) -> DataFrame:
     picked = materialise(documents.select("doc_id", "text").mapInArrow(pick, "gram long, doc_id long, place long"), "minimisers")
     grams_of_many = picked.groupBy("gram").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high"), F.count(F.lit(1)).alias("size"))
     facts = grams_of_many.filter("low < high").select("gram", "size", (F.col("size") > NEIGHBOURS + 1).alias("frequent"))
-    shared = join_key_facts(picked, materialise(facts, "grams"), "gram")
-    return shared.repartition("doc_id").groupBy("doc_id", "gram", "frequent").agg(F.min("place").alias("place"))
+    return join_key_facts(picked, materialise(facts, "grams"), "gram")
 
 
 def sparse_suffixes(documents: DataFrame, places: DataFrame, words: int) -> DataFrame:

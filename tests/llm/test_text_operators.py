@@ -100,7 +100,7 @@ def test_repeated_passages_cover_all_shared_runs(docs, rows):
 
 def made_up(*sizes):
     """Lists of words that occur nowhere else."""
-    rnd = random.Random(8)
+    rnd = random.Random(12)
     return [[f"w{rnd.getrandbits(40):x}" for _ in range(n)] for n in sizes]
 
 
@@ -130,6 +130,12 @@ def test_passages_are_found_around_a_line_of_many_documents(spark):
     check_passages(spark, [start + line + end for start, end in zip(starts, rest[210:], strict=True)])
 
 
+def test_passages_are_found_at_every_place_in_a_document(spark):
+    p, line, *rest = made_up(60, 40, *[30] * 6)
+    same = ["same"] * 300
+    check_passages(spark, [rest[0] + p + rest[1], p + rest[2] + p, same + rest[3], rest[4] + same, line + rest[5] + rest[0] + line + rest[1], rest[2] + rest[0] + line + rest[1]])
+
+
 def test_empty_tables(docs):
     none = docs.limit(0)
     assert similar_documents(none).count() == exact_duplicates(none).count() == repeated_passages(none).count() == 0
