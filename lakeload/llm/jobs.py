@@ -1,7 +1,7 @@
 """Ready-to-run corpus jobs over a folder with one Parquet dataset per table.
 
 Tables: ``documents`` (doc_id, text, ...), ``labels`` (doc_id, toxic, ...),
-``embeddings`` (vec_id, embedding), ``pages`` (page_id, url). Tokenizer files are
+``embeddings`` (vec_id, embedding), ``pages`` (page_id, url), ``benchmark`` (item_id, text). Tokenizer files are
 looked up in the folder that ``TOKENIZER_DIR`` names, which every executor needs.
 """
 
@@ -10,7 +10,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakeload.llm import exact_dedup, ngram_join, packing, sentencepiece_codec, suffix_dedup, token_counts, token_files, top_k, toxicity, url_filter
+from lakeload.llm import exact_dedup, lexical_search, line_quality, ngram_join, packing, sentencepiece_codec, suffix_dedup, token_counts, token_files, top_k, toxicity, url_filter, whitening
 from lakeload.llm.encoding import tokenizer_path
 from lakeload.sources.lake import lake_table
 from lakeload.workspace import shared_folder
@@ -82,3 +82,19 @@ def toxicity_scores(spark: SparkSession, lake_dir: str) -> DataFrame:
 def exact_copies(spark: SparkSession, lake_dir: str) -> DataFrame:
     """Groups of documents whose texts are equal but for white space, and which one stays."""
     return exact_dedup.exact_duplicates(lake_table(spark, lake_dir, "documents")).withColumnRenamed("digest", "text_sha256")
+
+
+def benchmark_search(spark: SparkSession, lake_dir: str) -> DataFrame:
+    """The ten documents that share the most telling terms with each benchmark item."""
+    return lexical_search.search(lake_table(spark, lake_dir, "documents"), lake_table(spark, lake_dir, "benchmark"), k=10)
+
+
+def whitened_vectors(spark: SparkSession, lake_dir: str) -> DataFrame:
+    """Every vector on up to 16 uncorrelated components; vectors are rounded to 64ths."""
+    parts = F.transform(top_k.quantised(F.col("embedding"), scale=64), lambda x: x + 1_000_000)  # no component is negative
+    return whitening.whiten(lake_table(spark, lake_dir, "embeddings").select("vec_id", parts.alias("vector")), components=16)
+
+
+def line_cleaning(spark: SparkSession, lake_dir: str) -> DataFrame:
+    """Which documents are kept after their poor lines are removed, and the counts behind it."""
+    return line_quality.clean_lines(lake_table(spark, lake_dir, "documents")).drop("cleaned")
