@@ -109,11 +109,13 @@ def clean_lines(documents: DataFrame, rules: LineRules = LineRules()) -> DataFra
                .withColumn("phrases", reduce(or_, [F.col("low").contains(p) for p in BOILERPLATE]))
                .withColumn("hashes", F.when(F.size("words") > 3, window_hashes("words")))
                .withColumn("windows", F.when(F.size(F.array_distinct("hashes")) < F.size("hashes"), sorted_windows("hashes")))  # else no window comes twice
-               .select("doc_id", F.size("words").cast("long").alias("n_words"), F.length(without(F.col("text"), SPACE)).cast("long").alias("word_chars"),
-                       (F.length("text") - F.length(without(F.col("text"), SYMBOLS))).cast("long").alias("n_symbols"),
-                       (F.size("lines") - F.size(F.array_distinct("lines"))).cast("long").alias("n_dup_lines"),
-                       F.when(F.col("windows").isNull(), 0).otherwise(repeated_words("words", "windows")).cast("long").alias("n_repeat_words"),
-                       F.array_join(F.array_distinct(good), "\n").alias("cleaned")))
+               # Generated columns, unlike computed ones, are not computed anew within a caller's filter.
+               .select("doc_id", F.inline(F.array(F.struct(
+                   F.size("words").cast("long").alias("n_words"), F.length(without(F.col("text"), SPACE)).cast("long").alias("word_chars"),
+                   (F.length("text") - F.length(without(F.col("text"), SYMBOLS))).cast("long").alias("n_symbols"),
+                   (F.size("lines") - F.size(F.array_distinct("lines"))).cast("long").alias("n_dup_lines"),
+                   F.when(F.col("windows").isNull(), 0).otherwise(repeated_words("words", "windows")).cast("long").alias("n_repeat_words"),
+                   F.array_join(F.array_distinct(good), "\n").alias("cleaned"))))))
     failed = (F.col("n_words") < rules.least_words) | (100 * F.col("n_repeat_words") > rules.most_repeated_percent * F.col("n_words"))
     left = F.length(without(F.col("cleaned"), SPACE))
     return counted.withColumn("base_failed", failed).withColumn(

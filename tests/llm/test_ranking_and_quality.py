@@ -105,6 +105,7 @@ def test_counts_equal_plain_python(spark):
     for r in got:
         assert r.base_failed == (r.n_words < 50 or 100 * r.n_repeat_words > 50 * r.n_words)
         assert not (r.base_failed and r.kept)
+    assert line_quality.clean_lines(data).filter("kept or n_repeat_words > 60000").count() == sum(r.kept or r.n_repeat_words > 60000 for r in got)
     assert line_quality.clean_lines(data.limit(0)).count() == 0
 
 
