@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakeload.operators import charsets as cs
-from lakeload.plans import addresses, curated, landing_reports as lr, persons
+from lakeload.plans import addresses, curated, feed_settings, landing_reports as lr, persons
 from lakeload.workspace import materialise
 from lakeload.operators.records import read_records
 from lakeload.sources.catalog import schema_from_columns
@@ -173,6 +173,11 @@ def load_validation(spark: SparkSession, lake_dir: str) -> DataFrame:
     return lr.load_validation(*_landing(spark, lake_dir))
 
 
+def infer_feed_settings(spark: SparkSession, lake_dir: str) -> DataFrame:
+    """Delimiter, header flag and charset of each feed, as its files show them."""
+    return feed_settings.infer_feed_settings(*_landing(spark, lake_dir))
+
+
 def sender_scorecard(spark: SparkSession, lake_dir: str) -> DataFrame:
     return lr.sender_scorecard(*_landing(spark, lake_dir))
 

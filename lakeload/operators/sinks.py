@@ -1,6 +1,6 @@
 """Sinks: partition appends with counts from the write, CSV export, file writes."""
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -13,6 +13,13 @@ REPORT_SCHEMA = T.StructType([
 ])
 
 
+def partition_rows(spark: SparkSession, table: str, dates: list[str] | None = None) -> DataFrame:
+    """``(process_date, n)``: rows of each date in a table; only file footers are read."""
+    date = F.col(table_schema(spark, table).partitions[0])
+    rows = spark.table(table) if dates is None else spark.table(table).filter(date.isin(dates))
+    return rows.groupBy(date.alias("process_date")).agg(F.count(F.lit(1)).alias("n"))
+
+
 def append(df: DataFrame, table: str, date_column: str, dates: list[str],
            report_name: str | None = None) -> DataFrame:
     """Append ``df`` to ``table`` and report rows written per date.
@@ -20,30 +27,27 @@ def append(df: DataFrame, table: str, date_column: str, dates: list[str],
     ``df`` must hold the table's columns (data columns, then partition
     columns, as ``conform`` leaves them). With one partition level rows are
     rebalanced on the date, so each date is written by few tasks and AQE
-    splits a hot date; deeper levels are hashed on all partition columns. Counts come from an observation on the write
-    itself, so they are right even when the batch reads the target. Dates of
-    ``dates`` that wrote nothing are reported with 0. One write is one commit.
+    splits a hot date; deeper levels are hashed on all partition columns. The
+    report tells by how much each date of ``dates`` grew, zeros included; a
+    table has one writer at a time. One write is one commit.
     """
-    schema = table_schema(df.sparkSession, table)
+    spark = df.sparkSession
+    schema = table_schema(spark, table)
+    had = {r.process_date: r.n for r in partition_rows(spark, table, dates).collect()}
     df = df.select(*schema.names)
-    obs = Observation()
-    counted = df.observe(obs, *[
-        F.count_if(F.col(date_column) == F.lit(d)).alias(f"d{i}") for i, d in enumerate(dates)
-    ], F.count(F.lit(1)).alias("all"))
     parts = list(schema.partitions)
     if len(parts) == 1:
         # One level: rebalance on the date, so AQE can split a hot date.
-        out = counted.hint("rebalance", date_column)
+        out = df.hint("rebalance", date_column)
     else:
         # Deeper levels hold many small partitions: hashing on all partition
         # columns spreads them over every task (AQE would coalesce them into
         # a few tasks that then create thousands of files one by one).
-        n = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        out = counted.repartition(n, *parts)
+        out = df.repartition(int(spark.conf.get("spark.sql.shuffle.partitions")), *parts)
     out.write.insertInto(table)
-    got = obs.get
-    rows = [(report_name or table, d, int(got[f"d{i}"])) for i, d in enumerate(dates)]
-    return df.sparkSession.createDataFrame(rows, REPORT_SCHEMA)
+    has = {r.process_date: r.n for r in partition_rows(spark, table, dates).collect()}
+    rows = [(report_name or table, d, has.get(d, 0) - had.get(d, 0)) for d in dates]
+    return spark.createDataFrame(rows, REPORT_SCHEMA)
 
 
 def export_csv(df: DataFrame, path: str) -> dict[str, str]:

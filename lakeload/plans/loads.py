@@ -8,8 +8,8 @@ Two kinds of source feed a target table:
   batched anti-join plus a first-ordinal filter (``operators.delta``), which
   equals loading the dates one after another because files never read the
   target.
-* **queries**: a SQL text with a ``$FECHA_PROCESO`` marker. A dated query may
-  read the target itself, so incremental query loads run date by date,
+* **queries**: a SQL text with a ``$FECHA_PROCESO`` marker. All dates run in one
+  plan unless a query reads the target itself; then they run date by date,
   each against the table as the earlier dates left it.
 
 Each load either inserts every row (``keys=None``) or only rows whose key the
@@ -18,6 +18,7 @@ them). Loads only append. Row counts per date come from the write itself.
 """
 
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -28,7 +29,7 @@ from lakeload.operators.conform import conform
 from lakeload.operators.delta import first_seen, new_rows, resolve_keys
 from lakeload.operators.records import clean_lines, read_records
 from lakeload.operators.sinks import REPORT_SCHEMA, append
-from lakeload.plans.query import sql_for_date
+from lakeload.plans.query import query_for_dates, sql_for_date
 from lakeload.sources.catalog import table_schema
 from lakeload.workspace import materialise
 
@@ -178,14 +179,15 @@ def load_query(spark: SparkSession, sql: str | dict[str, str], table: str, dates
         # No dated query reads the target, so each date sees the table exactly
         # as the earlier dates leave it only through the rows those dates
         # insert: the batched first-seen filter gives the same result in one job.
-        union = None
-        for i, d in enumerate(dates):
-            b = batch_for(d).withColumn(ORDINAL, F.lit(i))
-            union = b if union is None else union.unionByName(b)
+        together = query_for_dates(spark, sql, dates) if isinstance(sql, str) and dates else None
+        if together is not None:
+            union = conform(together, schema, [*bound, date_col], safe=safe_cast)
+        else:
+            union = reduce(DataFrame.unionByName, [batch_for(d) for d in dates])
+        union = union.withColumn(ORDINAL, F.array_position(F.lit(dates), F.col(date_col)))
         if key_cols is not None:
             # The delta reads the batch twice (anti-join, then first ordinal per
-            # key). Materialising it runs every dated query once and stops the
-            # optimizer from copying both joins into each date's branch.
+            # key). Materialising it runs every dated query once.
             union = materialise(union, "query-batch")
             union = first_seen(union, spark.table(table), key_cols, ORDINAL, null_sentinel)
         return insert_batch(spark, union.drop(ORDINAL), table, dates, keep_rows=keep_rows)

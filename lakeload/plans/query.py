@@ -1,5 +1,6 @@
 """Ad hoc and date-parameterised SQL, preview and export."""
 
+from pyspark.errors import AnalysisException, ParseException
 from pyspark.sql import DataFrame, SparkSession
 
 from lakeload.functions.dates import validate_process_dates
@@ -29,6 +30,26 @@ def query_for_date(spark: SparkSession, sql: str, date: str) -> DataFrame:
     return spark.sql(sql_for_date(sql, date))
 
 
+def query_for_dates(spark: SparkSession, sql: str, dates: list[str]) -> DataFrame | None:
+    """The result of a dated query for many process dates: its columns, then the date.
+
+    The query becomes a lateral subquery of a table of dates, so its plan is the same
+    however many there are. None if it holds the marker other than as a whole quoted
+    text, or if Spark cannot relate it to its date; then run it date by date.
+    """
+    quoted = f"'{DATE_MARKER}'"
+    if DATE_MARKER in sql.replace(quoted, ""):
+        return None
+    rows = ", ".join(f"('{d}')" for d in validate_process_dates(dates))
+    text = f"SELECT result.*, requested.__date FROM VALUES {rows} AS requested(__date), LATERAL (\n{sql.replace(quoted, 'requested.__date')}\n) AS result"
+    try:
+        df = spark.sql(text)
+        df._jdf.queryExecution().optimizedPlan()
+    except (AnalysisException, ParseException):
+        return None
+    return df
+
+
 def preview(spark: SparkSession, sql: str, n: int = PREVIEW_ROWS) -> DataFrame:
     """The first ``n`` rows of a query (20, the size of a console preview).
 
