@@ -8,9 +8,10 @@ and returns a lazy DataFrame.
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from lakeload.operators import charsets as cs
-from lakeload.plans import addresses, curated, feed_settings, landing_reports as lr, persons
+from lakeload.plans import addresses, curated, feed_settings, landing_reports as lr, missing_ids, persons, pseudonyms
 from lakeload.workspace import materialise
 from lakeload.operators.records import read_records
 from lakeload.sources.catalog import schema_from_columns
@@ -302,3 +303,22 @@ def line_kind_classifier(spark: SparkSession, lake_dir: str) -> DataFrame:
 
     lines, feeds, landed, columns = _landing(spark, lake_dir)
     return classify_lines(lines, feeds, landed, columns, lake_table(spark, lake_dir, "line_labels")).predictions
+
+
+def recover_missing_ids(spark: SparkSession, lake_dir: str) -> DataFrame:
+    """Stored person records without an id, and whom they belong to."""
+    return missing_ids.recover_missing_ids(lake_table(spark, lake_dir, "raw_personas"))
+
+
+def export_pseudonymised(spark: SparkSession, lake_dir: str, secret: str = "registro-2024") -> DataFrame:
+    """Export the current persons under pseudonyms into a new folder and read it back."""
+    import uuid
+
+    from lakeload.operators.sinks import read_exported_csv
+    from lakeload.workspace import shared_folder
+
+    path = f"{shared_folder(spark)}/lakeload/pseudonyms-{uuid.uuid4().hex}"
+    raw = _raw(spark, lake_dir)
+    options = pseudonyms.export_pseudonymised(raw["raw_personas"], raw["raw_domicilios"], secret, path)
+    schema = StructType.fromDDL("pseudonym string, birth_year int, localidad string")
+    return read_exported_csv(spark, path, schema, options)
