@@ -3,8 +3,8 @@
 A stream of fingerprints feeds state kept on disk by RocksDB, keyed by the
 digest of the normalised text. For each digest it holds the smallest doc_id, the
 file where that document's text lies, and the number of documents. A digest seen
-before is only a hit: the full text is then compared with the keeper's, so even
-colliding digests cannot join different texts.
+before is only a hit: all bytes of its texts are then compared, so even colliding
+digests cannot join different texts.
 """
 
 from __future__ import annotations
@@ -15,8 +15,11 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from lakeload.operators.frequent_keys import join_key_facts
 from lakeload.workspace import materialise, shared_folder
 
+FILTER_BITS = 1 << 26
+
 STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     "spark.sql.streaming.stateStore.rocksdb.allowFAllocate": "false",  # else each partition's store reserves megabytes it may never fill
@@ -54,6 +57,19 @@ def update_state(fingerprints: str, state: str, changes: str, schema) -> None:
     query.awaitTermination()
 
 
+def among_hits(texts: DataFrame, hits: DataFrame) -> DataFrame:
+    """The rows of `texts` whose digest is in `hits`, and few others while hits are few.
+
+    A bitmap of fixed size is joined by broadcast, so texts that have no copy are dropped
+    where they lie.
+    """
+    place = F.pmod(F.xxhash64("digest"), F.lit(FILTER_BITS)) + 1
+    marks = hits.groupBy(F.bitmap_bucket_number(place).alias("part")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(place)).alias("bits"))
+    spot = F.bitmap_bit_position(place)
+    byte = F.conv(F.hex(F.substring(F.col("bits"), (spot / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("long")
+    return texts.join(F.broadcast(marks), F.bitmap_bucket_number(place) == F.col("part")).filter(F.getbit(byte, (spot % 8).cast("int")) == 1).drop("part", "bits")
+
+
 def exact_duplicates(documents: DataFrame, digest: Callable[[Column], Column] = sha256) -> DataFrame:
     """One row per document: doc_id, keep_id, group_size, kept and its digest.
 
@@ -72,21 +88,17 @@ def exact_duplicates(documents: DataFrame, digest: Callable[[Column], Column] =
     update_state(f"{folder}/fingerprints", f"{folder}/state", f"{folder}/changes", prints.schema)
 
     # A digest may have changed in several batches; its keeper only gets smaller and its group larger.
-    groups = spark.read.parquet(f"{folder}/changes").groupBy("digest").agg(
-        F.min("keeper").alias("keeper"), F.max("group_size").alias("group_size"))
-    hits = materialise(prints.select("doc_id", "digest").join(groups.filter("group_size > 1"), "digest"), "hits")
-
-    # Full texts of hits against their keeper's; what differs is grouped by the text itself.
-    texts = documents.select("doc_id", normalised(F.col("text")).alias("text"), F.input_file_name().alias("file"))
-    texts = texts.withColumn("digest", digest(F.col("text")))
-    members = hits.select("doc_id", "digest", F.col("keeper.doc_id").alias("keep_id"))
-    keepers = hits.filter("doc_id = keeper.doc_id").select("doc_id", "digest", F.col("keeper.locator").alias("file"))
-    kept_texts = texts.join(keepers, ["doc_id", "digest", "file"]).select(F.col("doc_id").alias("keep_id"), "digest", F.col("text").alias("kept_text")).dropDuplicates(["keep_id", "digest"])
-    compared = (texts.join(members, ["doc_id", "digest"]).join(kept_texts, ["keep_id", "digest"])
-                .select("doc_id", "digest", F.when(F.col("text") != F.col("kept_text"), F.col("text")).alias("other")).distinct())
-    compared = materialise(compared, "compared")
-    sizes = compared.groupBy("digest", "other").agg(F.min("doc_id").alias("keep_id"), F.count(F.lit(1)).alias("group_size"))
-    checked = compared.alias("c").join(sizes.alias("s"), F.expr("c.digest = s.digest and c.other <=> s.other")).select("c.doc_id", "c.digest", "s.keep_id", "s.group_size")
-    return prints.select("doc_id", "digest").join(checked, ["doc_id", "digest"], "left").select(
-        "doc_id", F.coalesce("keep_id", "doc_id").alias("keep_id"), F.coalesce("group_size", F.lit(1)).cast("long").alias("group_size"),
-        (F.coalesce("keep_id", "doc_id") == F.col("doc_id")).alias("kept"), "digest")
+    groups = materialise(spark.read.parquet(f"{folder}/changes").groupBy("digest").agg(
+        F.min("keeper.doc_id").alias("keep_id"), F.max("group_size").alias("group_size")), "groups")
+
+    # The smallest and the largest text of a digest are one, unless it stands for different texts.
+    texts = documents.select("doc_id", normalised(F.col("text")).alias("text")).withColumn("digest", digest(F.col("text")))
+    extremes = among_hits(texts, groups.filter("group_size > 1")).groupBy("digest").agg(F.min("text").alias("least"), F.max("text").alias("most"))
+    mixed = materialise(extremes.filter("least != most").select("digest"), "mixed")
+    facts = groups.join(mixed, "digest", "left_anti").withColumn("size", F.col("group_size"))
+    found = join_key_facts(prints.select("doc_id", "digest"), facts, "digest")
+    if not mixed.isEmpty():
+        parted = materialise(texts.join(mixed, "digest").dropDuplicates(["doc_id", "digest"]), "parted")
+        sizes = parted.groupBy("digest", "text").agg(F.min("doc_id").alias("keep_id"), F.count(F.lit(1)).alias("group_size"))
+        found = found.unionByName(parted.join(sizes, ["digest", "text"]).select(found.columns))
+    return found.select("doc_id", "keep_id", "group_size", (F.col("keep_id") == F.col("doc_id")).alias("kept"), "digest")
