@@ -20,6 +20,8 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
+#: White space in any tokenizer's patterns, as RE2 writes it; its own \s only knows ASCII.
+WHITE = r"[\s\x{0B}\x{1C}-\x{1F}\x{85}\x{A0}\x{1680}\x{180E}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]"
 SLICE_BYTES = 1 << 20
 MOST_KNOWN = 1_000_000  # stretches that a worker remembers, about 150 MB
 
@@ -59,7 +61,7 @@ class Encoder:
 
     tokenizer: object
     cut: re.Pattern = re.compile(r" (?=\S)")
-    odd: str = r" \s| $"
+    odd: str = f" {WHITE}| $"
     space: str = " "
     known: Known = field(default_factory=Known, compare=False)
 

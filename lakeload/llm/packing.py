@@ -28,26 +28,26 @@ RANKED_TOGETHER = 500_000
 def pack_histogram(histogram: dict[int, int], capacity: int) -> list[tuple[tuple[int, ...], int]]:
     """Patterns of lengths, longest first, that fit `capacity`, and their counts.
 
-    Every step uses up a length or a group of equal packs, so there are at most
-    two patterns for each distinct length and fill, however many pieces there are.
+    A pack that takes a piece is now the fullest with room, so it takes as many equal
+    ones as fit. Every step uses up a length, all but a few pieces of it, or a group of
+    equal packs, so there are at most three patterns for each distinct length and fill,
+    however many pieces there are.
     """
     by_room: dict[int, dict[tuple[int, ...], int]] = defaultdict(dict)
     for length in sorted(histogram, reverse=True):
-        left, room = histogram[length], capacity
+        left, room = histogram[length], length
         while left:
-            while room >= length and not by_room.get(room):
-                room -= 1
-            if room < length:  # no pack has room
-                pattern, count = (), left
-            else:
-                pattern, count = by_room[room].popitem()
-                if count > left:
-                    by_room[room][pattern] = count - left
-                    count = left
-            grown = (*pattern, length)
+            while room < capacity and not by_room.get(room):
+                room += 1
+            pattern, count = by_room[room].popitem() if by_room.get(room) else ((), left)  # else a new pack
+            each = min(left, (capacity - sum(pattern)) // length)
+            used = min(count, left // each)
+            if pattern and count > used:
+                by_room[room][pattern] = count - used
+            grown = pattern + (length,) * each
             rest = by_room[capacity - sum(grown)]
-            rest[grown] = rest.get(grown, 0) + count
-            left -= count
+            rest[grown] = rest.get(grown, 0) + used
+            left -= used * each
     return [x for group in by_room.values() for x in group.items()]
 
 

@@ -3,9 +3,10 @@
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
-from lakeload.llm.encoding import tokenizer_path
+from lakeload.llm.encoding import encode, load_encoder, tokenizer_path
 from lakeload.llm.packing import pack_documents, pack_histogram, piece_slots
 from lakeload.llm.sentencepiece_codec import encode_documents
 from lakeload.llm.token_counts import token_counts
@@ -71,6 +72,31 @@ def test_histogram_packing_is_bounded_and_tight():
     assert sum(n * c for n, c in histogram.items()) > 0.98 * 512 * sum(c for _, c in patterns)
 
 
+@pytest.mark.parametrize("histogram", [{10: 1000}, {n: 50 for n in range(300, 320)}, {n: 1 for n in range(1, 4097)}, {4096: 3, 1: 1}, {2048: 5, 2049: 2}])
+def test_short_pieces_share_sequences(histogram):
+    patterns = pack_histogram(histogram, 4096)
+    assert max(sum(p) for p, _ in patterns) <= 4096
+    placed = {}
+    for pattern, count in patterns:
+        for length in pattern:
+            placed[length] = placed.get(length, 0) + count
+    assert placed == histogram
+    filled = sum(n * c for n, c in histogram.items())
+    assert sum(c for _, c in patterns) <= filled / (0.95 * 4096) + 3
+
+
+@pytest.mark.parametrize("name", ["word_bpe_49k.json", "byte_bpe_50k.json"])
+def test_odd_texts_alone_equal_the_library(name):
+    from tokenizers import Tokenizer
+
+    tokenizer = Tokenizer.from_file(tokenizer_path(name))
+    spaces = "\t\n\x0b\x0c\r\x1c\x1f\x85\u00a0\u1680\u180e\u2003\u2028\u202f\u205f\u3000\u200b\ufeff"
+    texts = [t for t in TEXTS if t] + [f"a{x} {y}b c" for x in ["", "\u00a0"] for y in spaces] + [f"a {x}" for x in spaces]
+    for text in texts:  # with a neighbour that has single spaces only
+        ids, bounds = encode(load_encoder(tokenizer_path(name)), pa.array([text, "one two"]), None)
+        assert ids[:bounds[1]].tolist() == tokenizer.encode(text, add_special_tokens=False).ids, repr(text)
+
+
 @pytest.mark.parametrize("ids", [[], [5], [0] * 5000, [2**32 - 1] * 4096, [*range(2 * BLOCK), 2**32 - 1, 0]])
 def test_blocks_round_trip(ids):
     ids = np.array(ids, dtype=np.uint32)
