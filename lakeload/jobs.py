@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from lakeload.operators import charsets as cs
-from lakeload.plans import addresses, curated, feed_settings, landing_reports as lr, missing_ids, persons, pseudonyms
+from lakeload.plans import addresses, curated, feed_settings, id_summaries, landing_reports as lr, missing_ids, persons, pseudonyms
 from lakeload.workspace import materialise
 from lakeload.operators.records import read_records
 from lakeload.sources.catalog import schema_from_columns
@@ -322,3 +322,14 @@ def export_pseudonymised(spark: SparkSession, lake_dir: str, secret: str = "regi
     options = pseudonyms.export_pseudonymised(raw["raw_personas"], raw["raw_domicilios"], secret, path)
     schema = StructType.fromDDL("pseudonym string, birth_year int, localidad string")
     return read_exported_csv(spark, path, schema, options)
+
+
+def active_persons(spark: SparkSession, lake_dir: str) -> DataFrame:
+    """Distinct persons received in the 7 and 30 days up to each date, from stored summaries."""
+    import uuid
+
+    from lakeload.workspace import shared_folder
+
+    folder = f"{shared_folder(spark)}/lakeload/id-summaries-{uuid.uuid4().hex}"
+    id_summaries.summarise_dates(_raw(spark, lake_dir), folder)
+    return id_summaries.active_ids(spark, folder, [7, 30])
