@@ -6,13 +6,16 @@ Parquet dataset per table: ``feeds``, ``landed_files``, ``file_lines``,
 and returns a lazy DataFrame.
 """
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from lakeload.operators import charsets as cs
-from lakeload.plans import addresses, curated, feed_settings, id_summaries, landing_reports as lr, missing_ids, persons, pseudonyms
-from lakeload.workspace import materialise
+from lakeload.plans import addresses, curated, feed_settings, id_summaries, landing_reports as lr, missing_ids, persons, pseudonyms, repair
+from lakeload.workspace import materialise, shared_folder
+from lakeload.operators.files_out import read_files, write_lines
 from lakeload.operators.records import read_records
 from lakeload.sources.catalog import schema_from_columns
 from lakeload.sources.lake import lake_table
@@ -203,9 +206,16 @@ def snapshot_missing_ids(spark: SparkSession, lake_dir: str) -> DataFrame:
     return lr.snapshot_missing_ids(lake_table(spark, lake_dir, "raw_personas"), recs)
 
 
-def transcode_to_utf8(spark: SparkSession, lake_dir: str) -> DataFrame:
+def transcode_to_utf8(spark: SparkSession, lake_dir: str, copies_dir: str | None = None) -> DataFrame:
+    """Every landed line as text; UTF-8 copies of all deliveries are written to the new folder ``copies_dir``.
+
+    A copy is named after its delivery's id and path, as a path may be delivered twice.
+    """
     lines, _, landed, _ = _landing(spark, lake_dir)
-    return cs.decode_lines(lines, cs.detect_charsets(lines, landed)).select("file_id", "line_no", "text")
+    decoded = materialise(cs.decode_lines(lines, cs.detect_charsets(lines, landed)).select("file_id", "line_no", "text"), "utf8-lines")
+    names = landed.select("file_id", F.concat(F.col("file_id").cast("string"), F.lit("/"), F.ltrim("path", F.lit("/"))).alias("name"))
+    write_lines(decoded.select("file_id", "line_no", F.encode("text", "UTF-8").alias("raw")), copies_dir or _new_folder(spark, "utf8"), names)
+    return decoded
 
 
 # Header repair over the stored landing zone
@@ -222,14 +232,13 @@ def _last_deliveries(spark, lake_dir, entity=None):
     return scoped, files, cs.detect_charsets(scoped, files), columns
 
 
-def _repair(spark, lake_dir, match):
-    from lakeload.plans.repair import repair_headers
-    from lakeload.workspace import shared_folder
-    import uuid
+def _new_folder(spark, label):
+    return f"{shared_folder(spark)}/lakeload/{label}-{uuid.uuid4().hex}"
+
 
+def _repair(spark, lake_dir, match, out_dir=None):
     lines, files, charsets, columns = _last_deliveries(spark, lake_dir)
-    out_dir = f"{shared_folder(spark)}/lakeload/repaired-{uuid.uuid4().hex}"
-    return repair_headers(lines, files, charsets, columns, out_dir, match)
+    return repair.repair_headers(lines, files, charsets, columns, out_dir or _new_folder(spark, "repaired"), match)
 
 
 def repair_headers(spark: SparkSession, lake_dir: str) -> DataFrame:
@@ -237,6 +246,13 @@ def repair_headers(spark: SparkSession, lake_dir: str) -> DataFrame:
     return _repair(spark, lake_dir, "contains").lines
 
 
+def repair_headers_files(spark: SparkSession, lake_dir: str) -> DataFrame:
+    """Repair every landed file and return the bytes of each file written, decompressed."""
+    folder = _new_folder(spark, "repaired")
+    _repair(spark, lake_dir, "contains", folder)
+    return read_files(spark, folder).withColumnRenamed("name", "path")
+
+
 def repair_headers_token(spark: SparkSession, lake_dir: str) -> DataFrame:
     """Repair every landed file with the whole-word rule; its lines."""
     return _repair(spark, lake_dir, "token").lines
@@ -261,8 +277,6 @@ PREVIEW_DUCKDB_SQL = PREVIEW_SQL.format(table="raw_personas") + "LIMIT 20"
 
 
 def _view(spark: SparkSession, lake_dir: str, name: str) -> str:
-    import uuid
-
     view = f"{name}_{uuid.uuid4().hex[:12]}"
     lake_table(spark, lake_dir, name).createOrReplaceTempView(view)
     return view
@@ -277,14 +291,11 @@ def preview_query(spark: SparkSession, lake_dir: str) -> DataFrame:
 
 def export_query_csv(spark: SparkSession, lake_dir: str) -> DataFrame:
     """Export all of raw_personas as CSV into a new folder and read it back."""
-    import uuid
-
     from lakeload.operators.sinks import read_exported_csv
     from lakeload.plans.query import export_query_csv as export
-    from lakeload.workspace import shared_folder
 
     view = _view(spark, lake_dir, "raw_personas")
-    path = f"{shared_folder(spark)}/lakeload/export-{uuid.uuid4().hex}"
+    path = _new_folder(spark, "export")
     sql = f"SELECT * FROM {view}"
     options = export(spark, sql, path)
     return read_exported_csv(spark, path, spark.sql(sql).schema, options)
@@ -297,12 +308,17 @@ def identity_clusters(spark: SparkSession, lake_dir: str) -> DataFrame:
     return clusters(lake_table(spark, lake_dir, "raw_personas"))
 
 
-def line_kind_classifier(spark: SparkSession, lake_dir: str) -> DataFrame:
-    """Predicted kind of every landed line (data, header, blank, trailer, malformed)."""
+def line_kind_classifier(spark: SparkSession, lake_dir: str, quality_dir: str | None = None) -> DataFrame:
+    """Predicted kind of every landed line (data, header, blank, trailer, malformed).
+
+    Agreement with held-out labels, in all and for each kind, is written to ``quality_dir``.
+    """
     from lakeload.plans.line_kinds import classify_lines
 
     lines, feeds, landed, columns = _landing(spark, lake_dir)
-    return classify_lines(lines, feeds, landed, columns, lake_table(spark, lake_dir, "line_labels")).predictions
+    found = classify_lines(lines, feeds, landed, columns, lake_table(spark, lake_dir, "line_labels"))
+    _store(found.quality, "line-kind-quality", quality_dir)
+    return found.predictions
 
 
 def recover_missing_ids(spark: SparkSession, lake_dir: str) -> DataFrame:
@@ -312,12 +328,9 @@ def recover_missing_ids(spark: SparkSession, lake_dir: str) -> DataFrame:
 
 def export_pseudonymised(spark: SparkSession, lake_dir: str, secret: str = "registro-2024") -> DataFrame:
     """Export the current persons under pseudonyms into a new folder and read it back."""
-    import uuid
-
     from lakeload.operators.sinks import read_exported_csv
-    from lakeload.workspace import shared_folder
 
-    path = f"{shared_folder(spark)}/lakeload/pseudonyms-{uuid.uuid4().hex}"
+    path = _new_folder(spark, "pseudonyms")
     raw = _raw(spark, lake_dir)
     options = pseudonyms.export_pseudonymised(raw["raw_personas"], raw["raw_domicilios"], secret, path)
     schema = StructType.fromDDL("pseudonym string, birth_year int, localidad string")
@@ -326,10 +339,6 @@ def export_pseudonymised(spark: SparkSession, lake_dir: str, secret: str = "regi
 
 def active_persons(spark: SparkSession, lake_dir: str) -> DataFrame:
     """Distinct persons received in the 7 and 30 days up to each date, from stored summaries."""
-    import uuid
-
-    from lakeload.workspace import shared_folder
-
-    folder = f"{shared_folder(spark)}/lakeload/id-summaries-{uuid.uuid4().hex}"
+    folder = _new_folder(spark, "id-summaries")
     id_summaries.summarise_dates(_raw(spark, lake_dir), folder)
     return id_summaries.active_ids(spark, folder, [7, 30])
