@@ -186,6 +186,10 @@ def sender_scorecard(spark: SparkSession, lake_dir: str) -> DataFrame:
     return lr.sender_scorecard(*_landing(spark, lake_dir))
 
 
+def delivery_size_outliers(spark: SparkSession, lake_dir: str) -> DataFrame:
+    return lr.delivery_size_outliers(*_landing(spark, lake_dir))
+
+
 def approx_line_length_quantiles(spark: SparkSession, lake_dir: str) -> DataFrame:
     lines, _, landed, _ = _landing(spark, lake_dir)
     return lr.approx_line_length_quantiles(lines, landed)

@@ -73,6 +73,16 @@ def load_landed(spark: SparkSession, root: str, feeds: DataFrame, landed_files:
     return LandedLoad(result=result, verdicts=verdicts)
 
 
+def dated_files(spark: SparkSession, template: str, dates: list[str], delimiter: str, has_header: bool) -> DataFrame:
+    """One file for each process date, at ``template`` with the date in place of ``YYYYMMDD``."""
+    if DATE_TOKEN not in template:
+        raise ValueError(f"{template!r} has no {DATE_TOKEN} for the process date")
+    location = resolved_location(spark, template)
+    return spark.createDataFrame(
+        [(i, location.replace(DATE_TOKEN, d), d, delimiter, has_header) for i, d in enumerate(validate_process_dates(dates))],
+        "file_id long, path string, process_date string, delimiter string, has_header boolean")
+
+
 def load_dated_files(spark: SparkSession, template: str, dates: list[str], table: str, delimiter: str = "|",
                      has_header: bool = False, keys: str | list[str] | None = None,
                      null_sentinel: str | None = None) -> LoadResult:
@@ -84,13 +94,7 @@ def load_dated_files(spark: SparkSession, template: str, dates: list[str], table
     the date that first receives a key. A missing file stops the load before
     anything is written.
     """
-    dates = validate_process_dates(dates)
-    if DATE_TOKEN not in template:
-        raise ValueError(f"{template!r} has no {DATE_TOKEN} for the process date")
-    location = resolved_location(spark, template)
-    files = spark.createDataFrame(
-        [(i, location.replace(DATE_TOKEN, d), d, delimiter, has_header) for i, d in enumerate(dates)],
-        "file_id long, path string, process_date string, delimiter string, has_header boolean")
+    files = dated_files(spark, template, dates, delimiter, has_header)
     lines, charsets = read_landed(spark, files)
     return load_files(spark, lines, files, table, dates, keys, null_sentinel, charsets)
 

@@ -8,7 +8,7 @@ stored ``file_lines`` table or ``sources.files.read_landed`` on real files.
 
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lakeload.functions.charset import UTF16
@@ -94,13 +94,18 @@ def trailer_reconciliation(lines: DataFrame, feeds: DataFrame, landed_files: Dat
                       F.coalesce(declared == counted, F.lit(False)).alias("matches"))
 
 
-def missing_deliveries(feeds: DataFrame, landed_files: DataFrame, start: str = WINDOW_START,
-                       end: str = WINDOW_END) -> DataFrame:
-    """Feed and window day pairs for which no delivery arrived."""
+def owed_files(feeds: DataFrame, start: str = WINDOW_START, end: str = WINDOW_END) -> DataFrame:
+    """``feed_id`` and ``process_date`` of each file that the feeds owe: one a day from ``start`` to ``end``."""
     d0 = date(int(start[:4]), int(start[4:6]), int(start[6:]))
     d1 = date(int(end[:4]), int(end[4:6]), int(end[6:]))
-    days = feeds.select("feed_id", F.explode(F.sequence(F.lit(d0), F.lit(d1))).alias("d")).select(
+    return feeds.select("feed_id", F.explode(F.sequence(F.lit(d0), F.lit(d1))).alias("d")).select(
         "feed_id", F.date_format("d", "yyyyMMdd").alias("process_date"))
+
+
+def missing_deliveries(feeds: DataFrame, landed_files: DataFrame, start: str = WINDOW_START,
+                       end: str = WINDOW_END) -> DataFrame:
+    """Feed and window day pairs for which no delivery arrived."""
+    days = owed_files(feeds, start, end)
     got = deliveries(feeds, landed_files).filter("date_ok").select("feed_id", "process_date").distinct()
     return days.join(got, ["feed_id", "process_date"], "left_anti")
 
@@ -158,6 +163,24 @@ def sender_scorecard(lines: DataFrame, feeds: DataFrame, landed_files: DataFrame
                                    ("n_deliveries", "n_rejected", "n_late", "n_lines", "n_bad_lines")])
 
 
+def delivery_size_outliers(lines: DataFrame, feeds: DataFrame, landed_files: DataFrame, columns: DataFrame,
+                           before: int = 14) -> DataFrame:
+    """Accepted deliveries with less than half or more than twice their feed's usual lines.
+
+    Usual is the median of the ``before`` deliveries that precede it by process date,
+    then file_id; a feed's first ones are not judged. Lines are counted where they lie,
+    so the series that are put in order hold one row per delivery.
+    """
+    accepted = load_validation(lines, feeds, landed_files, columns).filter("status = 'accepted'").select("file_id")
+    sizes = file_line_profile(lines, landed_files).select("file_id", (F.col("n_lines") - F.col("n_empty")).alias("n_lines"))
+    files = deliveries(feeds, landed_files).join(accepted, "file_id").join(sizes, "file_id")
+    earlier = Window.partitionBy("feed_id").orderBy("process_date", "file_id").rowsBetween(-before, -1)
+    series = files.withColumn("earlier", F.sort_array(F.collect_list("n_lines").over(earlier))).filter(F.size("earlier") == before)
+    usual = (F.get("earlier", (before - 1) // 2) + F.get("earlier", before // 2)) / 2
+    return series.select("file_id", "feed_id", "process_date", "n_lines", usual.alias("usual_lines")).filter(
+        (F.col("n_lines") * 2 < F.col("usual_lines")) | (F.col("n_lines") > F.col("usual_lines") * 2))
+
+
 def approx_line_length_quantiles(lines: DataFrame, landed_files: DataFrame, accuracy: int = 10000) -> DataFrame:
     """Approximate median, 90th and 99th percentile of line byte length per feed."""
     l = lines.join(landed_files.select("file_id", "feed_id"), "file_id")

@@ -33,6 +33,7 @@ from lakeload.operators.records import clean_lines, read_records
 from lakeload.operators.validation import validate_deliveries
 from lakeload.sources.catalog import table_schema
 from lakeload.sources.landing import deliveries
+from lakeload.streaming.snapshots import publish
 from lakeload.workspace import shared_folder
 
 NOTICE_SCHEMA = T.StructType([
@@ -180,10 +181,11 @@ def delivery_stats(lines: DataFrame, landed: DataFrame) -> DataFrame:
 
 def start_arrival_stats(spark: SparkSession, load: StreamLoad, feeds: DataFrame, stats: DataFrame,
                         output_dir: str, available_now: bool = True, max_files_per_trigger: int | None = None):
-    """Running per-process-date arrival statistics, rewritten after each batch.
+    """Running per-process-date arrival statistics, published after each batch.
 
     ``stats`` gives ``(file_id, n_lines)`` per delivery (``delivery_stats``);
-    it is joined to the stream as a static table. The aggregation's state is
+    it is joined to the stream as a static table. ``snapshots.latest`` reads the
+    result from ``output_dir``. The aggregation's state is
     kept in the checkpoint, so a restart neither loses nor double counts.
     """
     d = deliveries(feeds, read_arrivals(spark, load.arrivals_dir, max_files_per_trigger)).filter("date_ok")
@@ -196,7 +198,7 @@ def start_arrival_stats(spark: SparkSession, load: StreamLoad, feeds: DataFrame,
     )
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(output_dir)
+        publish(batch, output_dir, batch_id)
 
     writer = agg.writeStream.outputMode("complete").foreachBatch(sink).option(
         "checkpointLocation", load.checkpoint_dir)

@@ -2,6 +2,7 @@
 
 import os
 import re
+import statistics
 from collections import Counter
 
 import pytest
@@ -244,3 +245,22 @@ def test_sender_scorecard(spark, scale):
         c[4] += sum(len(brute.split_line(t, f.delimiter)) != ncols[f.target_table] for t in body)
     want = C.canon((f, *map(int, v)) for f, v in card.items())
     assert C.spark_rows(jobs.sender_scorecard(spark, lake(scale))) == want
+
+
+@pytest.mark.parametrize("scale", ["sf0.001", "sf0.01", "odd"])
+def test_delivery_size_outliers(spark, scale):
+    lines = brute.file_contents(brute.read(scale, "file_lines"))
+    verdicts = brute.validation(scale)
+    files = verdicts[verdicts.status == "accepted"].merge(brute.read(scale, "landed_files")[["file_id", "feed_id"]], on="file_id")
+    want = []
+    for feed, group in files.sort_values(["process_date", "file_id"]).groupby("feed_id"):
+        sizes = []
+        for f in group.itertuples():
+            raws = lines.get(f.file_id, [])
+            wide = {b"\r\x00", b"\x00\r"} if brute.charset_of(raws) == "UTF-16" else set()
+            sizes.append(sum(r not in {b"", b"\r"} | wide for r in raws))
+            usual = statistics.median(sizes[-15:-1]) if len(sizes) > 14 else sizes[-1]
+            if not usual / 2 <= sizes[-1] <= usual * 2:
+                want.append((f.file_id, feed, f.process_date, sizes[-1], float(usual)))
+    assert C.spark_rows(jobs.delivery_size_outliers(spark, lake(scale))) == C.canon(want)
+    assert want or scale == "odd"
