@@ -2,8 +2,8 @@
 
 The model's protobuf is parsed here, and its normaliser, space marker, scores and
 byte fallback are rebuilt as a tokenizer: unigram models from the pieces' scores,
-BPE models from merges in the order of those scores. Ids can be verified against
-the SentencePiece library, whose answer then stands.
+BPE models from merges in the order of those scores. Every answer is verified
+against the SentencePiece library, and documents with another one are marked.
 """
 
 from __future__ import annotations
@@ -15,13 +15,12 @@ import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass, replace
 from functools import lru_cache
-from types import SimpleNamespace
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from lakeload.llm.encoding import Encoder, encode, text_slices
+from lakeload.llm.encoding import Encoder, Known, distinct_stretches, encode, text_slices
 from lakeload.llm.words import text_bytes
 
 MARK = "▁"  # stands for a space in pieces
@@ -125,19 +124,28 @@ def decode(codec: Codec, ids: np.ndarray, bounds: np.ndarray) -> list[bytes]:
     return [t.removeprefix(b" ") for t in texts] if codec.dummy_prefix else texts
 
 
+class Checked(Known):
+    """Also knows which of its stretches the SentencePiece library encodes otherwise."""
+
+    def forget(self) -> None:
+        super().forget()
+        self.differing: set[str] = set()
+
+
 @dataclass(frozen=True)
 class Verified:
-    """The rebuilt tokenizer with every answer checked against the SentencePiece
-    library; should they ever differ, the library's ids are taken."""
+    """The rebuilt tokenizer; where the SentencePiece library's ids differ, `known` notes the text."""
 
     tokenizer: object
     reference: object
     threads: int
+    known: Checked
 
     def encode_batch_fast(self, texts: list[str], add_special_tokens: bool = False) -> list:
         wanted = self.reference.encode(texts, num_threads=self.threads)
         found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=add_special_tokens)
-        return [f if f.ids == w else SimpleNamespace(ids=w) for f, w in zip(found, wanted, strict=True)]
+        self.known.differing.update(t for t, f, w in zip(texts, found, wanted, strict=True) if f.ids != w)
+        return found
 
 
 @lru_cache(maxsize=2)
@@ -145,34 +153,48 @@ def verified_encoder(path: str, threads: int = 1) -> Encoder:
     from sentencepiece import SentencePieceProcessor
 
     encoder = load_codec(path, threads).encoder
-    return replace(encoder, tokenizer=Verified(encoder.tokenizer, SentencePieceProcessor(model_file=path), threads))
+    known = Checked()
+    return replace(encoder, tokenizer=Verified(encoder.tokenizer, SentencePieceProcessor(model_file=path), threads, known), known=known)
 
 
-def encode_documents(documents: DataFrame, model: str, threads: int = 1, keep_ids: bool = True) -> DataFrame:
+def parity(encoder: Encoder, texts: pa.Array) -> np.ndarray:
+    """Whether both libraries agree on each of the texts, which `encoder` has just encoded."""
+    differing = encoder.known.differing
+    if not differing or not len(texts):
+        return np.ones(len(texts), bool)
+    words, places, bounds = distinct_stretches(encoder, texts)
+    wrong = np.array([w in differing for w in words])[places]
+    return np.add.reduceat(wrong.astype(np.int64), bounds[:-1]) == 0
+
+
+def encode_documents(documents: DataFrame, model: str, threads: int | None = None, keep_ids: bool = True) -> DataFrame:
     """Encode every text with the SentencePiece model file `model` and decode it again.
 
     Returns doc_id, n_ids, ids_crc32 (of the ids as little-endian uint32), restored
-    (whether the decoded text is the text) and [ids]. `threads` encode each batch,
-    as many as the tasks have CPUs.
+    (whether the decoded text is the text), parity (whether the SentencePiece library
+    gives the same ids) and [ids]. `threads` encode each batch, by default as many as
+    a task has CPUs.
 
     A null or empty text has no ids. Repeated rows are encoded each, other columns
     are left out, and an empty table gives an empty result. A text that has the
     space marker itself, or that the model's normaliser changes, isn't restored.
     """
 
+    threads = threads or int(documents.sparkSession.conf.get("spark.task.cpus", "1"))
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        codec = load_codec(model, threads)
+        codec, encoder = load_codec(model, threads), verified_encoder(model, threads)
         for batch in batches:
             for part in text_slices(batch):
-                ids, bounds = encode(verified_encoder(model, threads), part["text"], None)
+                ids, bounds = encode(encoder, part["text"], None)
                 data, offsets = text_bytes(part["text"])
                 raw = data.tobytes()
                 same = [t == raw[a:b] for t, a, b in zip(decode(codec, ids, bounds), offsets[:-1].tolist(), offsets[1:].tolist(), strict=True)]
                 little = ids.astype("<u4", copy=False)
                 crc = [zlib.crc32(memoryview(little[a:b]).cast("B")) for a, b in zip(bounds[:-1].tolist(), bounds[1:].tolist(), strict=True)]
-                columns = [part["doc_id"], pa.array(np.diff(bounds)), pa.array(crc, pa.int64()), pa.array(same)]
+                columns = [part["doc_id"], pa.array(np.diff(bounds)), pa.array(crc, pa.int64()), pa.array(same), pa.array(parity(encoder, part["text"]))]
                 if keep_ids:
                     columns.append(pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), pa.array(ids.astype(np.int32))))
-                yield pa.RecordBatch.from_arrays(columns, ["doc_id", "n_ids", "ids_crc32", "restored", *["ids"] * keep_ids])
+                yield pa.RecordBatch.from_arrays(columns, ["doc_id", "n_ids", "ids_crc32", "restored", "parity", *["ids"] * keep_ids])
 
-    return documents.select("doc_id", "text").mapInArrow(run, "doc_id long, n_ids long, ids_crc32 long, restored boolean" + ", ids array<int>" * keep_ids)
+    return documents.select("doc_id", "text").mapInArrow(run, "doc_id long, n_ids long, ids_crc32 long, restored boolean, parity boolean" + ", ids array<int>" * keep_ids)

@@ -120,7 +120,32 @@ def test_sentencepiece_parity_and_decoding(docs):
     texts = {r.doc_id: r.text or "" for r in docs.collect()}
     for r in encode_documents(docs, tokenizer_path("piece_bpe_32k.model"), threads=2).collect():
         assert r.ids == reference.encode(texts[r.doc_id]) and r.ids_crc32 == crc(r.ids)
-        assert r.restored == ("\u2581" not in texts[r.doc_id])
+        assert r.restored == ("\u2581" not in texts[r.doc_id]) and r.parity
+
+
+def test_a_missing_merge_shows_in_ids_and_parity(monkeypatch):
+    import pyarrow as pa
+
+    from lakeload.llm import sentencepiece_codec as codec
+    from lakeload.llm.encoding import encode
+
+    path, texts = tokenizer_path("piece_bpe_32k.model"), pa.array(["a house", "two  words", "a house and words", None])
+
+    def ids_and_parity():
+        for cached in (codec.load_codec, codec.verified_encoder):
+            cached.cache_clear()
+        encoder = codec.verified_encoder(path)
+        ids, bounds = encode(encoder, texts, None)
+        return [ids[a:b].tolist() for a, b in zip(bounds, bounds[1:])], codec.parity(encoder, texts).tolist()
+
+    whole, same = ids_and_parity()
+    assert all(same)
+    merges = codec.merges
+    monkeypatch.setattr(codec, "merges", lambda pieces: [m for m in merges(pieces) if "".join(m) != "\u2581house"])
+    broken, same = ids_and_parity()
+    assert same == [False, True, False, True] == [a == b for a, b in zip(whole, broken)]
+    monkeypatch.undo()
+    assert ids_and_parity() == (whole, [True] * 4)
 
 
 def test_empty_tables(spark, docs):
