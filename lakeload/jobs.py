@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from lakeload.operators import charsets as cs
-from lakeload.plans import addresses, curated, feed_settings, id_summaries, landing_reports as lr, missing_ids, persons, pseudonyms, repair
+from lakeload.plans import addresses, curated, feed_settings, id_summaries, landing_reports as lr, missing_ids, person_history, persons, pseudonyms, repair
 from lakeload.workspace import materialise, shared_folder
 from lakeload.operators.files_out import read_files, write_lines
 from lakeload.operators.records import read_records
@@ -94,6 +94,18 @@ def persons_with_address(spark: SparkSession, lake_dir: str) -> DataFrame:
     return addresses.persons_with_address(r["raw_personas"], r["raw_domicilios"])
 
 
+def consolidate_persons(spark: SparkSession, lake_dir: str) -> DataFrame:
+    """Write the best record of every person, from the raw table and the older curated one."""
+    tables = (lake_table(spark, lake_dir, t) for t in ("raw_personas", "cur_personas_history"))
+    return materialise(person_history.consolidated_persons(*tables), "consolidated-persons")
+
+
+def person_address_timeline(spark: SparkSession, lake_dir: str) -> DataFrame:
+    """Write the history of persons and their addresses."""
+    r = _raw(spark, lake_dir)
+    return materialise(person_history.person_address_timeline(r["raw_personas"], r["raw_domicilios"]), "person-timeline")
+
+
 def address_asof_person(spark: SparkSession, lake_dir: str) -> DataFrame:
     r = _raw(spark, lake_dir)
     return addresses.address_asof_person(r["raw_personas"], r["raw_domicilios"])

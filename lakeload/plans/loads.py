@@ -28,9 +28,11 @@ from lakeload.operators.charsets import decode_lines, detect_charsets
 from lakeload.operators.conform import conform
 from lakeload.operators.delta import first_seen, new_rows, resolve_keys
 from lakeload.operators.records import clean_lines, read_records
+from lakeload.operators.replace import table_location
 from lakeload.operators.sinks import REPORT_SCHEMA, append
 from lakeload.plans.query import query_for_dates, sql_for_date
 from lakeload.sources.catalog import table_schema
+from lakeload.sources.files import resolved_location
 from lakeload.workspace import materialise
 
 ORDINAL = "__ordinal"
@@ -207,12 +209,26 @@ def load_query(spark: SparkSession, sql: str | dict[str, str], table: str, dates
 def reads_table(spark: SparkSession, sql: str, table: str) -> bool:
     """Whether a query reads ``table``, judged on its analyzed logical plan.
 
-    Views are expanded in the analyzed plan, so a view over the table counts.
+    Views are expanded in the analyzed plan, so a view over the table counts. A query
+    that reads files by path counts if they may be the table's.
     """
     t = spark.catalog.getTable(table)
     qualified = ".".join([t.catalog or "spark_catalog", *(t.namespace or []), t.name]).lower()
-    plan = spark.sql(sql)._jdf.queryExecution().analyzed().toString().lower()
-    return qualified in plan
+    plan = spark.sql(sql)._jdf.queryExecution().analyzed()
+    if qualified in plan.toString().lower():
+        return True
+    own = resolved_location(spark, table_location(spark, table)) + "/"
+    read = [resolved_location(spark, f) + "/" for f in scanned_folders(spark, plan)]
+    return any(f.startswith(own) or own.startswith(f) for f in read)
+
+
+def scanned_folders(spark: SparkSession, plan) -> list[str]:
+    """The folders and files that a logical plan scans, subqueries included."""
+    as_list = spark._jvm.scala.jdk.javaapi.CollectionConverters.asJava
+    leaves = [leaf for part in (plan, *as_list(plan.subqueriesAll())) for leaf in as_list(part.collectLeaves())]
+    files = [leaf.relation() for leaf in leaves if leaf.getClass().getSimpleName() == "LogicalRelation"]
+    return [path.toString() for relation in files if relation.getClass().getSimpleName() == "HadoopFsRelation"
+            for path in as_list(relation.location().rootPaths())]
 
 
 def _union_all(spark: SparkSession, dfs: list[DataFrame]) -> DataFrame:

@@ -9,7 +9,7 @@ from collections import Counter
 import duckdb
 
 LAKE_TABLES = ("feeds", "landed_files", "file_lines", "line_labels", "raw_personas",
-               "raw_domicilios", "catalog_columns")
+               "raw_domicilios", "cur_personas_history", "catalog_columns")
 
 
 def norm(v):
