@@ -5,14 +5,18 @@ Rows are reduced by aggregations that Spark combines where they lie; what is the
 order holds one row for each person and date.
 """
 
-from pyspark.sql import Column, DataFrame, Window
+import uuid
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from lakeload.functions.dates import birth_date
+from lakeload.functions.dates import birth_date, is_calendar_date
 from lakeload.functions.numbers import dni_value
-from lakeload.functions.text import squeeze_or_null
-from lakeload.plans.curated import CUR_PERSONAS_SQL, TEXT_DUCKDB, cur_personas_columns
+from lakeload.functions.text import squeeze_or_null, town_key
+from lakeload.plans.curated import CUR_PERSONAS_SQL, TEXT_DUCKDB, cur_personas_columns, dated_query
+from lakeload.plans.loads import LoadResult, load_query
 from lakeload.plans.persons import DATE, VERSION, numbered
+from lakeload.workspace import materialise
 
 PLACE = ("calle", "numero", "localidad")
 NO_NAMES = ("null", "nombre pendiente")  # placeholders that senders write for a missing name
@@ -43,25 +47,75 @@ def consolidated_persons(personas: DataFrame, history: DataFrame) -> DataFrame:
     return best.select("id_persona", *[x for c in VERSION for x in (F.col(f"{c}.value").alias(c), F.col(f"{c}.{DATE}").alias(f"{c}_date"))])
 
 
-def person_address_timeline(personas: DataFrame, domicilios: DataFrame) -> DataFrame:
-    """Every state of a person and their address, with the dates from and to which it was valid.
+def by_date() -> WindowSpec:
+    """Each person's rows in the order of their dates."""
+    return Window.partitionBy("idn").orderBy(DATE)
+
 
-    Of several rows on one date, the greatest counts on either side. A row holds until
-    the person's next one in the same table; ``valid_to`` is NULL for the last state.
+def held_rows(personas: DataFrame, domicilios: DataFrame) -> DataFrame:
+    """The ``person`` and ``address`` row that held on each date (``idn``, date) with a row in either table.
+
+    Of several rows on one date, the greatest counts on either side.
     """
     one, other = (numbered(df).select("idn", DATE, F.struct(*columns).alias(side))
                   for df, columns, side in ((personas, VERSION, "person"), (domicilios, PLACE + ("cod_postal",), "address")))
     days = one.unionByName(other, allowMissingColumns=True).groupBy("idn", DATE).agg(F.max("person").alias("person"), F.max("address").alias("address"))
-    series = Window.partitionBy("idn").orderBy(DATE)
-    held = days.select("idn", DATE, *[F.last(side, ignorenulls=True).over(series).alias(side) for side in ("person", "address")])
-    typed = held.select("idn", DATE, "person.*", "address.*").select("idn", DATE, F.struct(
+    return days.select("idn", DATE, *[F.last(side, ignorenulls=True).over(by_date()).alias(side) for side in ("person", "address")])
+
+
+def periods(states: DataFrame) -> DataFrame:
+    """Each unbroken period of one ``state``: idn, valid_from, valid_to and the state's fields."""
+    changes = states.withColumn("before", F.lag("state").over(by_date())).filter(~F.col("state").eqNullSafe(F.col("before")))
+    return changes.select("idn", F.col(DATE).alias("valid_from"), F.lead(DATE).over(by_date()).alias("valid_to"), "state.*")
+
+
+def person_address_timeline(personas: DataFrame, domicilios: DataFrame) -> DataFrame:
+    """Every state of a person and their address, with the dates from and to which it was valid.
+
+    A row holds until the person's next one in the same table; ``valid_to`` is NULL for
+    the last state.
+    """
+    typed = held_rows(personas, domicilios).select("idn", DATE, "person.*", "address.*").select("idn", DATE, F.struct(
         F.upper(squeeze_or_null("nombre")).alias("nombre"), dni_value("dni").alias("dni"), birth_date("fecha_nac").alias("fecha_nac"),
         *[F.lower(squeeze_or_null(c)).alias(c) for c in PLACE]).alias("state"))
-    changes = typed.withColumn("before", F.lag("state").over(series)).filter(~F.col("state").eqNullSafe(F.col("before")))
-    return changes.select(F.col("idn").alias("id_persona"), F.col(DATE).alias("valid_from"), F.lead(DATE).over(series).alias("valid_to"), "state.*")
+    return periods(typed).withColumnRenamed("idn", "id_persona")
+
+
+# Ages are completed years: someone born on 29 February completes one on 1 March in other years.
+POPULATION_QUERY = """
+SELECT town, CASE WHEN lived >= 0 THEN lived div 100000 * 10 END AS age_group, count(*) AS n_persons
+FROM (
+  SELECT town, CAST('$FECHA_PROCESO' AS INT) - CAST(date_format(born, 'yyyyMMdd') AS INT) AS lived
+  FROM {source} WHERE valid_from <= '$FECHA_PROCESO' AND coalesce(valid_to, '99999999') > '$FECHA_PROCESO'
+)
+GROUP BY ALL
+"""
+
+
+def residents(personas: DataFrame, domicilios: DataFrame) -> DataFrame:
+    """Where each known person lived, from when to when, and their birth date: idn, valid_from, valid_to, born, town."""
+    held = held_rows(personas, domicilios).filter("person IS NOT NULL").select("idn", DATE, F.struct(
+        birth_date("person.fecha_nac").alias("born"), town_key("address.localidad").alias("town")).alias("state"))
+    return periods(held)
+
+
+def load_population(spark: SparkSession, personas: DataFrame, domicilios: DataFrame, table: str) -> LoadResult:
+    """Fill ``table`` with the number of persons by town and age group, as of every stored date.
+
+    The latest rows up to a date count. They are found once for all dates, as periods
+    that the dated query then reads. Rows without a real process date take no part.
+    """
+    personas, domicilios = (df.filter(is_calendar_date(DATE)) for df in (personas, domicilios))
+    dates = sorted(r[0] for r in personas.select(DATE).union(domicilios.select(DATE)).distinct().collect())
+    view = f"residents_{uuid.uuid4().hex}"
+    materialise(residents(personas, domicilios), "residents").createOrReplaceTempView(view)
+    try:
+        return load_query(spark, dated_query(POPULATION_QUERY, view), table, dates)
+    finally:
+        spark.catalog.dropTempView(view)
 
 
-# Reference SQL (DuckDB dialect) stating what the two functions return.
+# Reference SQL (DuckDB dialect) stating what the functions return.
 _BEST = """
 SELECT id_persona, {c}, fecha_proceso AS {c}_date
 FROM (SELECT id_persona, {c}, fecha_proceso, count(*) AS n FROM known WHERE {usable} GROUP BY ALL)
@@ -106,3 +160,23 @@ states AS (
 )
 SELECT id AS id_persona, day AS valid_from, lead(day) OVER (PARTITION BY id ORDER BY day) AS valid_to, unnest(state) FROM changes
 """
+
+_AS_OF = """
+SELECT r.* REPLACE (day AS fecha_proceso), CAST(trim(id_persona) AS BIGINT) AS id FROM days JOIN {table} r ON r.fecha_proceso <= day
+WHERE regexp_full_match(trim(id_persona), '[0-9]{{1,18}}') AND r.fecha_proceso IN (SELECT day FROM days)
+QUALIFY row_number() OVER (PARTITION BY day, CAST(trim(id_persona) AS BIGINT) ORDER BY r.fecha_proceso DESC, {order}) = 1
+"""
+POPULATION_SQL = f"""
+WITH days AS (
+  SELECT fecha_proceso AS day FROM (SELECT fecha_proceso FROM raw_personas UNION SELECT fecha_proceso FROM raw_domicilios)
+  WHERE strftime(try_strptime(fecha_proceso, '%Y%m%d'), '%Y%m%d') = fecha_proceso
+), picked AS ({_AS_OF.format(table='raw_personas', order=_greatest_first(VERSION))}),
+person AS ({CUR_PERSONAS_SQL.replace('raw_personas', 'picked')}),
+address AS ({_AS_OF.format(table='raw_domicilios', order=_greatest_first((*PLACE, 'cod_postal')))}),
+aged AS (
+  SELECT lower({TEXT_DUCKDB.format(c='localidad')}) AS town, person.fecha_proceso, CAST(person.fecha_proceso[:4] AS INT) - year(fecha_nac)
+    - CAST(person.fecha_proceso[5:] < strftime(fecha_nac, '%m%d') AS INT) AS age
+  FROM person LEFT JOIN address ON person.id_persona = address.id AND person.fecha_proceso = address.fecha_proceso
+)
+SELECT town, CASE WHEN age >= 0 THEN age // 10 * 10 END AS age_group, count(*) AS n_persons, fecha_proceso FROM aged GROUP BY ALL
+"""

@@ -1,11 +1,13 @@
 """Consolidated persons and timelines, against SQL and by their laws."""
 
 import os
+import uuid
 
 import pytest
 
 from lakeload import jobs
 from lakeload.plans import person_history as history
+from lakeload.sources.lake import lake_table
 from tests import compare as C
 
 
@@ -37,3 +39,30 @@ def test_periods_leave_no_gap_and_neighbours_differ(spark, lake):
     for own in periods.values():
         assert own[-1].valid_to is None
         assert all(a.valid_to == b.valid_from and a[3:] != b[3:] for a, b in zip(own, own[1:]))
+
+
+@pytest.fixture
+def population(spark, tmp_path):
+    name = f"population_{uuid.uuid4().hex}"
+    spark.sql(f"CREATE TABLE {name} (town STRING, age_group INT, n_persons BIGINT, day STRING) USING parquet PARTITIONED BY (day) LOCATION '{tmp_path}/table'")
+    yield name
+    spark.sql(f"DROP TABLE {name}")
+
+
+@pytest.mark.parametrize("scale", ["sf0.001", "sf0.01", "odd"])
+def test_population_equals_sql(spark, scale, population):
+    folder = os.path.join(os.environ["TEST_DATA_DIR"], scale)
+    load = history.load_population(spark, *(lake_table(spark, folder, t) for t in ("raw_personas", "raw_domicilios")), population)
+    got, want = C.spark_rows(spark.table(population)), C.duckdb_rows(folder, history.POPULATION_SQL, ["town", "age_group", "n_persons", "fecha_proceso"])
+    assert want and got == want, C.diff(want, got)
+    assert sum(r.rows_inserted for r in load.report.collect()) == len(want)
+
+
+def test_ages_and_towns_as_of_each_date(spark, population):
+    people = spark.createDataFrame([("1", "Ana", None, "2012-02-29", "20220228"), ("2", "Bo", None, "01/01/2030", "20220301"), ("3", "Cy", None, None, "20221301")],
+                                   "id_persona string, nombre string, dni string, fecha_nac string, fecha_proceso string")
+    places = spark.createDataFrame([("01", "a", "1", " Lugo", None, "20220227"), ("1", "b", "2", "VIGO", None, "20220301"), ("4", "b", "2", "VIGO", None, "20220301")],
+                                   "id_persona string, calle string, numero string, localidad string, cod_postal string, fecha_proceso string")
+    load = history.load_population(spark, people, places, population)
+    assert sorted(map(tuple, spark.table(population).collect()), key=str) == sorted([("lugo", 0, 1, "20220228"), ("vigo", 10, 1, "20220301"), (None, None, 1, "20220301")], key=str)
+    assert {r.process_date: r.rows_inserted for r in load.report.collect()} == {"20220227": 0, "20220228": 1, "20220301": 2}
