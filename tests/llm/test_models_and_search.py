@@ -5,7 +5,7 @@ import random
 import numpy as np
 
 from lakeload.llm import toxicity, url_filter
-from lakeload.llm.top_k import quantised, top_k
+from lakeload.llm.top_k import SortedLists, quantised, top_k
 from pyspark.sql import functions as F
 
 INSULTS = ["idiot", "moron", "scumbag"]  # what marks a text as toxic in these made-up rows
@@ -60,3 +60,21 @@ def test_top_k_equals_brute_force(spark):
     assert sorted(map(tuple, top_k(table, table.filter("vec_id % 50 = 0")).collect())) == sorted(want)
     few = table.filter("vec_id < 3")
     assert top_k(few, few).count() == 6 and top_k(few, few.limit(0)).count() == 0 and top_k(few.limit(0), few).count() == 0
+    for n in (1, 6, 7):
+        some = table.filter(F.col("vec_id") < n)
+        assert top_k(some, some, k=1).count() == (n if n > 1 else 0)
+
+
+def test_few_pairs_are_read_to_the_end():
+    rnd = np.random.default_rng(5)
+    vectors = np.floor(rnd.normal(size=(4000, 32)) * 256).astype(np.int64)
+    queries, ids = vectors[:100], np.arange(4000)
+    exact = queries @ vectors.T
+    exact[ids[:100], ids[:100]] = np.iinfo(np.int64).min
+    fifth = np.sort(exact, axis=1)[:, -5]
+    lists = SortedLists(ids, vectors)
+    read, scores = [], lists.scores
+    lists.scores = lambda q, i, j: read.append(len(i)) or scores(q, i, j)
+    place, near, found = lists.near(queries, ids[:100], np.full(100, -np.inf), 5)
+    assert sum(read) < 0.05 * exact.size
+    assert (exact[place, near] == found).all() and (np.bincount(place[found >= fifth[place]], minlength=100) >= 5).all()
