@@ -1,11 +1,12 @@
 """Files and figures that jobs write beside the rows they return."""
 
+import gzip
 import os
 
 import pytest
 
 from lakeload import jobs
-from lakeload.operators.files_out import read_files
+from lakeload.operators.files_out import read_files, write_lines
 from tests import brute
 from tests import compare as C
 
@@ -39,3 +40,12 @@ def test_quality_of_line_kinds_is_stored(spark, lake, tmp_path):
     jobs.line_kind_classifier(spark, lake, f"{tmp_path}/quality")
     quality = {r.kind: r.recall for r in spark.read.parquet(f"{tmp_path}/quality").collect()}
     assert quality["all"] >= 0.97 and {"data", "header", "blank", "trailer"} <= set(quality)
+
+
+def test_files_named_twice_and_folders_with_pattern_signs(spark, tmp_path):
+    lines = spark.createDataFrame([(1, 2, b"b"), (1, 1, b"a"), (2, 1, b"c")], "file_id long, line_no long, raw binary")
+    names = spark.createDataFrame([(1, "x/one.txt"), (1, "x/one.txt"), (2, "x/two.txt.gz"), (3, "empty.txt")], "file_id long, name string")
+    write_lines(lines, f"{tmp_path}/out[1]", names)
+    assert (tmp_path / "out[1]/x/one.txt").read_bytes() == b"a\nb\n"
+    assert gzip.decompress((tmp_path / "out[1]/x/two.txt.gz").read_bytes()) == b"c\n"
+    assert (tmp_path / "out[1]/empty.txt").read_bytes() == b"" and not (tmp_path / "out[1]/_parts").exists()
