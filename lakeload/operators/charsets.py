@@ -55,8 +55,9 @@ def decode_lines(lines: DataFrame, charsets: DataFrame, key: str = "file_id") ->
 
     ``text`` is ``raw`` decoded with the file's charset, without the
     byte-order mark that may open line 1. Everything else, a final carriage
-    return included, is kept.
+    return included, is kept. Charsets, one row per file, go to the lines: a file
+    of any size stays spread over the tasks that read it.
     """
-    df = lines.join(charsets, key)
+    df = lines.join(F.broadcast(charsets), key)
     no_bom = strip_bom(F.col("raw"), F.col("charset"), F.col("line_no") == 1)
     return df.withColumn("text", decode_raw(no_bom, F.col("charset"), F.col("big_endian")))
