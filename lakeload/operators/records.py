@@ -40,10 +40,11 @@ def data_lines(lines: DataFrame, files: DataFrame, key: str = "file_id") -> Data
     """Non-empty lines that carry records, with the file's ``delimiter``.
 
     ``lines`` comes from ``clean_lines``; ``files`` gives ``key``,
-    ``delimiter`` and ``has_header`` per file.
+    ``delimiter`` and ``has_header`` per file. What is known of each file goes to
+    its lines, so that a large file does not gather in one task.
     """
     firsts = first_nonempty_numbers(lines, key)
-    df = lines.filter(~F.col("is_empty")).join(files, key).join(firsts, key, "left")
+    df = lines.filter(~F.col("is_empty")).join(F.broadcast(files), key).join(F.broadcast(firsts), key, "left")
     is_header = F.col("has_header") & (F.col("line_no") == F.col("first_line_no"))
     return df.filter(~is_header)
 

@@ -44,3 +44,20 @@ def test_history_scan_reads_only_keys(spark, tmp_path):
     assert "ReadSchema: struct<id_persona:string>" in plan
     assert "NestedLoop" not in plan and "CartesianProduct" not in plan
     assert [r.id_persona for r in out.collect()] == ["2"]
+
+
+def test_lines_of_a_large_file_stay_spread(spark):
+    from lakeload.operators.charsets import decode_lines
+    from lakeload.operators.records import clean_lines, read_records
+
+    lines = spark.createDataFrame([(1, n, b"%d|Ana" % n) for n in range(1, 5)], "file_id long, line_no long, raw binary")
+    charsets = spark.createDataFrame([(1, "US-ASCII", False)], "file_id long, charset string, big_endian boolean")
+    files = spark.createDataFrame([(1, "|", True)], "file_id long, delimiter string, has_header boolean")
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as if every table were large
+    try:
+        records = read_records(clean_lines(decode_lines(lines, charsets)), files, ["id", "name"])
+        assert "SortMergeJoin" not in plan_of(records)
+        assert sorted(r.id for r in records.collect()) == ["2", "3", "4"]
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
