@@ -32,7 +32,7 @@ def decoded(lines: DataFrame, landed_files: DataFrame) -> DataFrame:
 def file_line_profile(lines: DataFrame, landed_files: DataFrame) -> DataFrame:
     """Lines, empty lines, longest line and uncompressed bytes per delivery."""
     cs = detect_charsets(lines, landed_files)
-    l16 = lines.join(cs.select("file_id", "charset"), "file_id")
+    l16 = lines.join(F.broadcast(cs.select("file_id", "charset")), "file_id")  # else a large file would gather in one task
     empty = (F.length("raw") == 0) | (F.col("raw") == F.lit(b"\r")) | (
         (F.col("charset") == UTF16) & F.col("raw").isin(b"\r\x00", b"\x00\r"))
     per = l16.groupBy("file_id").agg(

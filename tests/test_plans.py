@@ -61,3 +61,25 @@ def test_lines_of_a_large_file_stay_spread(spark):
         assert sorted(r.id for r in records.collect()) == ["2", "3", "4"]
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+
+
+def gathered(spark, plan, column: str) -> bool:
+    """Whether a join shuffles rows that hold ``column``."""
+    children = spark._jvm.scala.jdk.javaapi.CollectionConverters.asJava(plan.children())
+    if plan.nodeName() in ("SortMergeJoin", "ShuffledHashJoin") and any(f"{column}#" in child.output().toString() for child in children):
+        return True
+    return any(gathered(spark, child, column) for child in children)
+
+
+@pytest.fixture
+def no_automatic_broadcast(spark):
+    """Joins are planned as if every table were large."""
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    yield
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+
+
+@pytest.mark.parametrize("name", ["file_line_profile", "delivery_size_outliers"])
+def test_reports_do_not_gather_the_lines_of_a_file(spark, lake, no_automatic_broadcast, name):
+    assert not gathered(spark, getattr(jobs, name)(spark, lake)._jdf.queryExecution().sparkPlan(), "raw")
