@@ -215,7 +215,7 @@ def sender_conflicts(spark: SparkSession, lake_dir: str) -> DataFrame:
 def snapshot_missing_ids(spark: SparkSession, lake_dir: str) -> DataFrame:
     lines, feeds, landed, columns = _landing(spark, lake_dir)
     snap_file = lr.last_delivery_of(landed, SNAPSHOT_PATH)
-    snap_lines = lines.join(snap_file, "file_id", "left_semi")
+    snap_lines = lines.join(F.broadcast(snap_file), "file_id", "left_semi")  # one row, so that the file is not gathered in one task
     meta = deliveries(feeds, landed.join(snap_file, "file_id", "left_semi"))
     cols = schema_from_columns(columns, "raw_personas").data_columns
     recs = read_records(lr.decoded(snap_lines, landed), meta, cols)

@@ -80,6 +80,6 @@ def no_automatic_broadcast(spark):
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
 
 
-@pytest.mark.parametrize("name", ["file_line_profile", "delivery_size_outliers"])
+@pytest.mark.parametrize("name", ["file_line_profile", "delivery_size_outliers", "snapshot_missing_ids"])
 def test_reports_do_not_gather_the_lines_of_a_file(spark, lake, no_automatic_broadcast, name):
     assert not gathered(spark, getattr(jobs, name)(spark, lake)._jdf.queryExecution().sparkPlan(), "raw")
