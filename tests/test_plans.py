@@ -83,3 +83,12 @@ def no_automatic_broadcast(spark):
 @pytest.mark.parametrize("name", ["file_line_profile", "delivery_size_outliers", "snapshot_missing_ids"])
 def test_reports_do_not_gather_the_lines_of_a_file(spark, lake, no_automatic_broadcast, name):
     assert not gathered(spark, getattr(jobs, name)(spark, lake)._jdf.queryExecution().sparkPlan(), "raw")
+
+
+def test_lines_are_numbered_where_they_are_read(spark, tmp_path, no_automatic_broadcast):
+    from lakeload.sources.files import read_lines
+
+    (tmp_path / "people.txt").write_bytes(b"1|Ana\n2|Eva\n")
+    lines = read_lines(spark, [str(tmp_path / "people.txt")])
+    assert not gathered(spark, lines._jdf.queryExecution().sparkPlan(), "raw")
+    assert sorted((r.line_no, bytes(r.raw)) for r in lines.collect()) == [(1, b"1|Ana"), (2, b"2|Eva")]
