@@ -20,8 +20,8 @@ BOM_UTF16BE = bytes.fromhex("FEFF")
 
 
 def is_ascii(raw: Column) -> Column:
-    """True when every byte is below 0x80."""
-    return F.decode(raw, "ISO-8859-1").rlike(r"^[\x00-\x7F]*\z")
+    """True when every byte is below 0x80: as Latin-1 text, any other takes two bytes."""
+    return F.octet_length(F.decode(raw, "ISO-8859-1")) == F.octet_length(raw)
 
 
 def starts_with_bytes(raw: Column, prefix: bytes) -> Column:

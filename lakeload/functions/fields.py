@@ -2,8 +2,8 @@
 
 Rule: fields are separated by the delimiter; a field enclosed in double
 quotes may hold the delimiter, and a doubled quote inside it stands for one
-quote. An empty field is NULL; the text ``null`` stays text. Splitting is a
-single Java regex scan per line, so it stays inside generated code.
+quote. An empty field is NULL; the text ``null`` stays text. A line without
+quotes is split at its delimiters; any other takes one Java regex scan.
 """
 
 import re
@@ -26,28 +26,36 @@ def field_pattern(delimiter: str) -> str:
     return rf'(?:^|(?<={d}))("[^"]*+(?:""[^"]*+)*+"(?={d}|\z)|[^{d}]*+)'
 
 
+def _pieces(line: Column, delimiter: str) -> Column:
+    """The line's fields as they stand, enclosing quotes included."""
+    quoted = F.regexp_extract_all(line, F.lit(field_pattern(delimiter)), 1)
+    return F.when(line.contains('"'), quoted).otherwise(F.split(line, _quoted(delimiter), -1))
+
+
+def _raw_fields(line: Column, delimiter: Column | str) -> Column:
+    if isinstance(delimiter, str):
+        return _pieces(line, delimiter)
+    raw = F.when(delimiter == DELIMITERS[0], _pieces(line, DELIMITERS[0]))
+    for d in DELIMITERS[1:]:
+        raw = raw.when(delimiter == d, _pieces(line, d))
+    own = F.replace(F.lit(field_pattern("\x00").replace(_quoted("\x00"), "\x00")), F.lit("\x00"), F.concat(F.lit(r"\Q"), delimiter, F.lit(r"\E")))
+    return raw.otherwise(F.regexp_extract_all(line, own, 1))
+
+
 def split_fields(line: Column, delimiter: Column | str) -> Column:
     """Array of the line's fields; empty fields become NULL.
 
     ``delimiter`` is one character, given as a literal or a column.
     """
-    if isinstance(delimiter, str):
-        raw = F.regexp_extract_all(line, F.lit(field_pattern(delimiter)), 1)
-    else:
-        raw = F.when(delimiter == DELIMITERS[0], F.regexp_extract_all(line, F.lit(field_pattern(DELIMITERS[0])), 1))
-        for d in DELIMITERS[1:]:
-            raw = raw.when(delimiter == d, F.regexp_extract_all(line, F.lit(field_pattern(d)), 1))
-        own = F.replace(F.lit(field_pattern("\x00").replace(_quoted("\x00"), "\x00")), F.lit("\x00"), F.concat(F.lit(r"\Q"), delimiter, F.lit(r"\E")))
-        raw = raw.otherwise(F.regexp_extract_all(line, own, 1))
 
     def clean(f: Column) -> Column:
         quoted = f.startswith('"') & f.endswith('"') & (F.length(f) >= 2)
         body = F.replace(F.substring(f, F.lit(2), F.length(f) - 2), F.lit('""'), F.lit('"'))
         return F.when(f == "", F.lit(None).cast("string")).when(quoted, body).otherwise(f)
 
-    return F.transform(raw, clean)
+    return F.transform(_raw_fields(line, delimiter), clean)
 
 
 def field_count(line: Column, delimiter: Column | str) -> Column:
     """Number of fields of a line (an empty line has one)."""
-    return F.size(split_fields(line, delimiter))
+    return F.size(_raw_fields(line, delimiter))

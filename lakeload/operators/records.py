@@ -16,9 +16,13 @@ from lakeload.functions.fields import split_fields
 
 
 def clean_lines(decoded: DataFrame) -> DataFrame:
-    """Decoded lines with ``line`` (no final CR) and ``is_empty``."""
-    line = strip_cr(F.col("text"))
-    return decoded.withColumn("line", line).withColumn("is_empty", F.col("line") == "")
+    """Decoded lines with ``line`` (no final CR) and ``is_empty``.
+
+    The text passes through a generator, so that filters and splits use it as it is
+    and do not decode the line anew.
+    """
+    line = F.explode(F.array(strip_cr(F.col("text"))))
+    return decoded.select("*", line.alias("line")).withColumn("is_empty", F.col("line") == "")
 
 
 def first_nonempty_lines(lines: DataFrame, key: str = "file_id") -> DataFrame:

@@ -3,6 +3,7 @@
 import pytest
 
 from lakeload import jobs
+from lakeload.plans import landing_reports
 
 
 def plan_of(df) -> str:
@@ -92,3 +93,9 @@ def test_lines_are_numbered_where_they_are_read(spark, tmp_path, no_automatic_br
     lines = read_lines(spark, [str(tmp_path / "people.txt")])
     assert not gathered(spark, lines._jdf.queryExecution().sparkPlan(), "raw")
     assert sorted((r.line_no, bytes(r.raw)) for r in lines.collect()) == [(1, b"1|Ana"), (2, b"2|Eva")]
+
+
+def test_a_line_is_decoded_once_for_all_its_uses(spark, lake):
+    plan = plan_of(landing_reports.field_count_mismatch(*jobs._landing(spark, lake)))
+    kept = plan[:plan.index("Generate explode")]
+    assert "decode(" not in kept and "regexp_replace(" not in kept
