@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lakeload.functions.fields import field_count
-from lakeload.operators.headers import WORD
+from lakeload.operators.headers import names_as_words
 from lakeload.operators.records import clean_lines, first_nonempty_numbers
 from lakeload.operators.charsets import decode_lines, detect_charsets
 from lakeload.sources.catalog import data_column_counts, header_names
@@ -53,24 +53,24 @@ def line_features(lines: DataFrame, feeds: DataFrame, landed_files: DataFrame, c
     meta = meta.select("file_id", "delimiter", "has_header", "names", "n_data_columns")
     cleaned = clean_lines(decode_lines(lines, detect_charsets(lines, landed_files)))
     firsts = first_nonempty_numbers(cleaned)
-    df = cleaned.join(meta, "file_id", "left").join(firsts, "file_id", "left")
+    # What is known of each file goes to its lines, so that a large file does not gather in one task.
+    df = cleaned.join(F.broadcast(meta), "file_id", "left").join(F.broadcast(firsts), "file_id", "left")
     line = F.col("line")
-    upper = F.upper(line)
-    words = F.transform(F.regexp_extract_all(line, F.lit(WORD), 0), lambda w: F.upper(w))
+    found = F.filter("names", lambda n: F.instr(F.upper(line), n) > 0)
     length = F.greatest(F.length(line), F.lit(1))
     feats = df.select(
         "file_id", "line_no",
         line.rlike(r"^\s*\z").cast("double").alias("blank"),
         F.trim(line).rlike(TRAILER).cast("double").alias("trailer"),
-        F.coalesce(F.size(F.filter("names", lambda n: F.array_contains(words, n))), F.lit(0)).cast("double").alias("word_hits"),
-        F.coalesce(F.size(F.filter("names", lambda n: F.instr(upper, n) > 0)), F.lit(0)).cast("double").alias("substring_hits"),
+        F.coalesce(F.size(names_as_words(line, found)), F.lit(0)).cast("double").alias("word_hits"),
+        F.coalesce(F.size(found), F.lit(0)).cast("double").alias("substring_hits"),
         F.coalesce(field_count(line, F.col("delimiter")) - F.col("n_data_columns"), F.lit(0)).cast("double").alias("field_diff"),
         (F.col("line_no") == F.col("first_line_no")).cast("double").alias("is_first"),
         F.coalesce(F.col("has_header").cast("double"), F.lit(0.0)).alias("has_header"),
         F.length(line).cast("double").alias("length"),
-        (F.length(F.regexp_replace(line, r"[^0-9]", "")) / length).alias("digit_share"),
-        (F.length(F.regexp_replace(line, r"[^\p{L}]", "")) / length).alias("letter_share"),
-        (F.length(F.regexp_replace(line, r"[^\p{Lu}]", "")) / length).alias("upper_share"),
+        (F.length(F.regexp_replace(line, r"[^0-9]+", "")) / length).alias("digit_share"),
+        (F.length(F.regexp_replace(line, r"[^\p{L}]+", "")) / length).alias("letter_share"),
+        (F.length(F.regexp_replace(line, r"[^\p{Lu}]+", "")) / length).alias("upper_share"),
     ).fillna(0.0, subset=list(FEATURES))
     weak = (
         F.when(F.col("blank") > 0, "blank").when(F.col("trailer") > 0, "trailer")

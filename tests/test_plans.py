@@ -86,6 +86,12 @@ def test_reports_do_not_gather_the_lines_of_a_file(spark, lake, no_automatic_bro
     assert not gathered(spark, getattr(jobs, name)(spark, lake)._jdf.queryExecution().sparkPlan(), "raw")
 
 
+def test_line_features_do_not_gather_the_lines_of_a_file(spark, lake, no_automatic_broadcast):
+    from lakeload.plans.line_kinds import line_features
+
+    assert not gathered(spark, line_features(*jobs._landing(spark, lake))._jdf.queryExecution().sparkPlan(), "line")
+
+
 def test_lines_are_numbered_where_they_are_read(spark, tmp_path, no_automatic_broadcast):
     from lakeload.sources.files import read_lines
 
