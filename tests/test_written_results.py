@@ -6,6 +6,7 @@ import os
 import pytest
 
 from lakeload import jobs
+from lakeload.operators import files_out
 from lakeload.operators.files_out import read_files, write_lines
 from tests import brute
 from tests import compare as C
@@ -42,6 +43,24 @@ def test_quality_of_line_kinds_is_stored(spark, lake, tmp_path):
     assert quality["all"] >= 0.97 and {"data", "header", "blank", "trailer"} <= set(quality)
 
 
+def test_tasks_give_files_their_names(spark, tmp_path, monkeypatch):
+    lines = spark.createDataFrame([(i, n, b"%d" % n) for i in range(40) for n in (2, 1)], "file_id long, line_no long, raw binary")
+    names = spark.range(40).selectExpr("id AS file_id", "concat('d', id % 3, '/', id, '.txt') AS name")
+
+    class WithoutRenames:
+        def __init__(self, fs):
+            self.fs = fs
+
+        def __getattr__(self, name):
+            assert name != "rename"
+            return getattr(self.fs, name)
+
+    store = files_out._fs
+    monkeypatch.setattr(files_out, "_fs", lambda *a: (WithoutRenames(store(*a)[0]), store(*a)[1]))
+    write_lines(lines, f"{tmp_path}/out", names)
+    assert {f.read_bytes() for f in tmp_path.glob("out/d*/*.txt")} == {b"1\n2\n"} and len(list(tmp_path.glob("out/d*/*"))) == 40
+
+
 def test_files_named_twice_and_folders_with_pattern_signs(spark, tmp_path):
     lines = spark.createDataFrame([(1, 2, b"b"), (1, 1, b"a"), (2, 1, b"c")], "file_id long, line_no long, raw binary")
     names = spark.createDataFrame([(1, "x/one.txt"), (1, "x/one.txt"), (2, "x/two.txt.gz"), (3, "empty.txt")], "file_id long, name string")
