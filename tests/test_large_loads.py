@@ -1,6 +1,10 @@
 """Steps whose work for each task, or for each line, must not grow with the lake."""
 
+from pyspark.sql import functions as F
+
+from lakeload.operators import delta
 from lakeload.operators.charsets import detect_charsets
+from lakeload.operators.records import clean_lines, first_nonempty_lines
 from lakeload.plans.repair import repair_lines
 from lakeload.sources.catalog import CATALOG_SCHEMA
 
@@ -18,3 +22,21 @@ def test_judged_lines_are_not_decoded_again(spark):
     assert "regexp_extract_all" not in plan(body)
     assert [bytes(r.raw) for r in repaired.lines.orderBy("line_no").collect()] == [b"ID|DNI", b"7|8"]
     assert [(r.line_no, bytes(r.raw)) for r in repaired.dropped.collect()] == [(1, b"ID|DNI\r")]
+
+
+def test_first_line_after_many_blank_ones(spark):
+    text = spark.range(1, 61).selectExpr("id % 2 AS file_id", "id AS line_no", "if(id > 50 OR id = 2, concat('x', id), '') AS text")
+    got = first_nonempty_lines(clean_lines(text)).collect()
+    assert sorted((r.file_id, r.first_line_no, r.first_line) for r in got) == [(0, 2, "x2"), (1, 51, "x51")]
+
+
+def test_larger_loads_use_more_tasks(spark, monkeypatch):
+    monkeypatch.setattr(delta, "ROWS_TOGETHER", 10)
+    tasks = delta.tasks_for(spark, 300)
+    assert tasks == 30 and delta.tasks_for(spark, 20) is None
+    rows = spark.range(200).select(F.when(F.col("id") % 7 > 0, F.col("id") % 50).cast("string").alias("a"), (F.col("id") % 2).cast("string").alias("b"), (F.col("id") % 3).alias("ord"))
+    stored = spark.createDataFrame([("1", "1"), (None, "0")], "a string, b string")
+    for sentinel in (None, "null"):
+        usual, dealt = (delta.first_seen(rows, stored, ["a", "b"], "ord", sentinel, t) for t in (None, tasks))
+        assert sorted(map(str, usual.collect())) == sorted(map(str, dealt.collect())) != []
+        assert "], 30" in plan(dealt) and "], 30" not in plan(usual)
