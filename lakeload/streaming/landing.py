@@ -34,7 +34,7 @@ from lakeload.operators.validation import validate_deliveries
 from lakeload.sources.catalog import table_schema
 from lakeload.sources.landing import deliveries
 from lakeload.streaming.snapshots import publish
-from lakeload.workspace import shared_folder
+from lakeload.workspace import materialise, shared_folder
 
 NOTICE_SCHEMA = T.StructType([
     T.StructField("file_id", T.LongType()),
@@ -117,11 +117,12 @@ def batch_records(notices: DataFrame, feeds: DataFrame, lines: DataFrame, column
     Records carry ``process_date`` and the arrival rank ``__arrival``.
     """
     dl = deliveries(feeds.filter(F.col("entity") == entity), notices).filter(F.col("entity") == entity)
-    # A micro-batch names a bounded set of deliveries; filtering the lines
-    # store by their ids lets the scan skip what no delivery of the batch holds
-    # instead of reading the whole store on every trigger.
-    ids = [r[0] for r in dl.select("file_id").collect()]
-    blines = lines.filter(F.col("file_id").isin(ids))
+    # The lines of a micro-batch's deliveries are taken from the store once and
+    # kept, since checking and reading them takes several passes. Their lowest and
+    # highest id let the scan skip parts of the store.
+    low, high = dl.agg(F.min("file_id"), F.max("file_id")).first()
+    mine = lines.filter(F.col("file_id").between(low, high)).join(F.broadcast(dl.select("file_id")), "file_id", "left_semi")
+    blines = materialise(mine, "arrived-lines")
     cleaned = clean_lines(decode_lines(blines, detect_charsets(blines, dl)))
     verdicts = validate_deliveries(dl, cleaned, columns, check_overwritten=False)
     ok = dl.join(verdicts.filter("status = 'accepted'").select("file_id"), "file_id")
