@@ -37,12 +37,14 @@ def _matching(df: DataFrame, known: DataFrame, fields: list[Column], keep: list[
 
 
 def tasks_for(spark: SparkSession, n_rows: int) -> int | None:
-    """Tasks among which ``n_rows`` keys are dealt, or None where the session's number is enough.
+    """Tasks among which ``n_rows`` keys are dealt, or None where Spark's own number is enough.
 
-    A fixed number of tasks would need more memory for each as a table grows.
+    A fixed number of tasks would need more memory for each as a table grows. Of the
+    session's shuffle partitions AQE may leave no more than there are cores.
     """
     tasks = -(-n_rows // ROWS_TOGETHER)
-    return tasks if tasks > int(spark.conf.get("spark.sql.shuffle.partitions")) else None
+    usual = min(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
+    return tasks if tasks > usual else None
 
 
 def _dealt(df: DataFrame, tasks: int | None) -> DataFrame:

@@ -30,6 +30,17 @@ def test_first_line_after_many_blank_ones(spark):
     assert sorted((r.file_id, r.first_line_no, r.first_line) for r in got) == [(0, 2, "x2"), (1, 51, "x51")]
 
 
+def test_shuffle_partitions_that_are_merged_do_not_count_as_tasks(spark, monkeypatch):
+    monkeypatch.setattr(delta, "ROWS_TOGETHER", 10)
+    usual = spark.conf.get("spark.sql.shuffle.partitions")
+    try:
+        spark.conf.set("spark.sql.shuffle.partitions", 100_000)
+        tasks = spark.sparkContext.defaultParallelism + 1
+        assert delta.tasks_for(spark, 10 * tasks) == tasks
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", usual)
+
+
 def test_larger_loads_use_more_tasks(spark, monkeypatch):
     monkeypatch.setattr(delta, "ROWS_TOGETHER", 10)
     tasks = delta.tasks_for(spark, 300)
