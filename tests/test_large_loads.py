@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 from lakeload.operators import delta
 from lakeload.operators.charsets import detect_charsets
 from lakeload.operators.records import clean_lines, first_nonempty_lines
+from lakeload.operators.sinks import append
 from lakeload.plans.repair import repair_lines
 from lakeload.sources.catalog import CATALOG_SCHEMA
 
@@ -30,6 +31,17 @@ def test_first_line_after_many_blank_ones(spark):
     assert sorted((r.file_id, r.first_line_no, r.first_line) for r in got) == [(0, 2, "x2"), (1, 51, "x51")]
 
 
+def test_a_large_date_is_written_by_several_tasks(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(delta, "ROWS_TOGETHER", 100)
+    spark.sql(f"CREATE TABLE large_date (a STRING, d STRING) USING parquet PARTITIONED BY (d) LOCATION '{tmp_path}/large_date'")
+    rows = spark.range(4000).selectExpr("'same' AS a", "if(id % 10 = 0, '20240102', '20240101') AS d")
+    report = append(rows, "large_date", "d", ["20240101", "20240102"], n_rows=4000)
+    assert {r.process_date: r.rows_inserted for r in report.collect()} == {"20240101": 3600, "20240102": 400}
+    files = spark.table("large_date").groupBy(F.col("_metadata.file_path")).count().collect()
+    spark.sql("DROP TABLE large_date")
+    assert len(files) > 20 and max(r["count"] for r in files) < 400
+
+
 def test_shuffle_partitions_that_are_merged_do_not_count_as_tasks(spark, monkeypatch):
     monkeypatch.setattr(delta, "ROWS_TOGETHER", 10)
     usual = spark.conf.get("spark.sql.shuffle.partitions")
