@@ -3,8 +3,8 @@
 from pyspark.sql import functions as F
 
 from lakeload.operators import delta
-from lakeload.operators.charsets import detect_charsets
-from lakeload.operators.records import clean_lines, first_nonempty_lines
+from lakeload.operators.charsets import decode_lines, detect_charsets
+from lakeload.operators.records import clean_lines, first_nonempty_lines, first_nonempty_numbers
 from lakeload.operators.sinks import append
 from lakeload.plans.repair import repair_lines
 from lakeload.sources.catalog import CATALOG_SCHEMA
@@ -31,6 +31,16 @@ def test_first_line_after_many_blank_ones(spark):
     assert sorted((r.file_id, r.first_line_no, r.first_line) for r in got) == [(0, 2, "x2"), (1, 51, "x51")]
 
 
+def test_late_lines_are_decoded_only_for_files_without_early_text(spark):
+    made_up = [(1, 1, b"\xef\xbb\xbf\r"), (1, 2, b"\xc3\xb1"), (2, 1, b"\xff\xfe\r\x00"), (2, 2, b"a\x00b\x00"), (3, 1, b"\r")]
+    made_up += [(4, n, b"") for n in range(1, 30)] + [(4, 30, b"late text")]
+    lines = spark.createDataFrame(made_up, "file_id long, line_no long, raw binary")
+    found = first_nonempty_numbers(clean_lines(decode_lines(lines, detect_charsets(lines))))
+    assert sorted((r.file_id, r.first_line_no) for r in found.collect()) == [(1, 2), (2, 2), (4, 30)]
+    late = plan(found).split("\n+- ")[-1]
+    assert late.index("generate") < late.index("join leftanti")
+
+
 def test_a_large_date_is_written_by_several_tasks(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(delta, "ROWS_TOGETHER", 100)
     spark.sql(f"CREATE TABLE large_date (a STRING, d STRING) USING parquet PARTITIONED BY (d) LOCATION '{tmp_path}/large_date'")
